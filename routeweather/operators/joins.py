@@ -1,0 +1,24 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows of a small side that is broadcast to every task.
+# Airport-day tables hold one row per airport and day (about 300 x 365 a
+# year), far below this.
+DEFAULT_BROADCAST_ROWS = 5_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """`df` persisted and marked for broadcast if it has at most `max_rows` rows.
+
+    The row count is measured (one job over the persisted side), so the
+    broadcast rests on a checked size; a larger side is returned unmarked and
+    joined by shuffle, where adaptive execution can still split skewed keys.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = kept.count()
+    return F.broadcast(kept) if rows <= max_rows else kept
