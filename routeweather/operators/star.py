@@ -20,6 +20,7 @@ def route_day_metrics(
     late_minutes: float = 30,
     overrun_ratio: float = 1.15,
     weather_code: str = "B",
+    extra_keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """Delay, duration and cancellation measures per (fl_date, origin, dest).
 
@@ -30,9 +31,11 @@ def route_day_metrics(
     of flights whose own actual/scheduled quotient exceeds `overrun_ratio`,
     and of cancellations coded exactly `weather_code`.  A sum over only
     NULLs is NULL.  One aggregation with a map-side partial step.
+    `extra_keys` adds grouping columns (for example a streaming event time)
+    that are not part of the output.
     """
     quotient = safe_ratio(F.col("actual_elapsed_time"), F.col("crs_elapsed_time"))
-    agg = clean.groupBy(*ROUTE_DAY).agg(
+    agg = clean.groupBy(*extra_keys, *ROUTE_DAY).agg(
         F.sum("arr_delay").alias("sum_delays_arrival"),
         F.sum("weather_delay").alias("sum_delays_weather"),
         F.count("op_carrier_fl_num").alias("qty_flights"),

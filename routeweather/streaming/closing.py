@@ -1,0 +1,117 @@
+"""Keyed totals that are emitted once, when their deadline has passed.
+
+Flight rows keep landing for weeks after their day: a month's figures are
+final only when the month closes (a fixed number of days after its last
+day, in landing time).  Spark's built-in streaming aggregation finalises a
+group only when the watermark passes the group's own event time, which
+here would have to be the month close while the clock is the landing time;
+and a query may define only one watermark once it has several stateful
+operators.  `close_on_deadline` therefore keeps running sums in Spark's
+state store with `applyInPandasWithState` and an event-time time-out on the
+landing-time watermark.
+
+State is kept per outer key (for example origin and month close) and holds
+the sums of all inner keys (for example day and destination) as columnar
+arrays, so each micro-batch makes one vectorised pandas call per outer key
+rather than one per route-day.  An outer key's inner keys are bounded by
+destinations x days of one month, whatever the flight volume.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def close_on_deadline(
+    stream: DataFrame,
+    keys: Sequence[str],
+    inner: Sequence[str],
+    deadline_ms: str,
+    values: Sequence[str],
+    event_time: str = "loaded_at",
+) -> DataFrame:
+    """Per (keys, inner): for each value column, the sum and the count of
+    non-NULL values (`<v>_sum`, `<v>_n`), emitted once after the deadline.
+
+    `deadline_ms` is a column of epoch milliseconds, equal for all rows of a
+    key.  The input must carry a watermark on `event_time` (the landing
+    time); rows are expected in landing order, so none is behind it.
+    Inner key columns must be strings, integers or dates.
+    """
+    key_fields = [stream.schema[k] for k in keys]
+    inner_fields = [stream.schema[k] for k in inner]
+    out_fields = [T.StructField(f.name, f.dataType) for f in key_fields + inner_fields]
+    for v in values:
+        out_fields += [T.StructField(f"{v}_sum", T.DoubleType()), T.StructField(f"{v}_n", T.LongType())]
+    out_schema = T.StructType(out_fields)
+    names = [f.name for f in out_fields]
+    sums = [f"{v}_sum" for v in values]
+    counts = [f"{v}_n" for v in values]
+
+    state_fields = [T.StructField("deadline", T.LongType())]
+    state_fields += [T.StructField(f.name, T.ArrayType(f.dataType)) for f in inner_fields]
+    state_fields += [T.StructField(c, T.ArrayType(T.DoubleType())) for c in sums]
+    state_fields += [T.StructField(c, T.ArrayType(T.LongType())) for c in counts]
+    state_schema = T.StructType(state_fields)
+    inner_names = [f.name for f in inner_fields]
+
+    def to_frame(acc: tuple) -> pd.DataFrame:
+        cols = {}
+        pos = 1
+        for name in inner_names + sums + counts:
+            cols[name] = list(acc[pos])
+            pos += 1
+        return pd.DataFrame(cols)
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            frame = to_frame(state.get)
+            state.remove()
+            for i, k in enumerate(keys):
+                frame.insert(i, k, key[i])
+            yield frame[names]
+            return
+        parts = []
+        deadline = None
+        for pdf in batches:
+            deadline = int(pdf[deadline_ms].iloc[0])
+            part = pdf[inner_names].copy()
+            for v, s, n in zip(values, sums, counts):
+                col = pd.to_numeric(pdf[v], errors="coerce").astype("float64")
+                part[s] = col.fillna(0.0)
+                part[n] = col.notna().astype("int64")
+            parts.append(part)
+        if state.exists:
+            prev = state.get
+            deadline = prev[0] if deadline is None else deadline
+            parts.append(to_frame(prev))
+        merged = pd.concat(parts, ignore_index=True).groupby(inner_names, sort=False, dropna=False).sum()
+        merged = merged.reset_index()
+        acc = [deadline]
+        for name in inner_names:
+            acc.append(merged[name].tolist())
+        for s in sums:
+            acc.append(merged[s].astype("float64").tolist())
+        for n in counts:
+            acc.append(merged[n].astype(np.int64).tolist())
+        state.update(tuple(acc))
+        state.setTimeoutTimestamp(deadline)
+        return
+        yield
+
+    cols = list(keys) + list(inner) + [event_time, deadline_ms] + [F.col(v).cast("double").alias(v) for v in values]
+    return stream.select(*cols).groupBy(*keys).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def total(sum_col: str, n_col: str):
+    """The running sum as a total: NULL when no value was present."""
+    return F.when(F.col(n_col) > 0, F.col(sum_col))
