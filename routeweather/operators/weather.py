@@ -25,7 +25,7 @@ from routeweather.functions.numbers import (
     array_element,
     parse_measure,
 )
-from routeweather.sources.responses import good_bodies, parse_bodies
+from routeweather.sources.responses import parse_bodies
 
 
 def station_entries(responses: DataFrame) -> DataFrame:
@@ -33,13 +33,18 @@ def station_entries(responses: DataFrame) -> DataFrame:
 
     Columns: response_id, sdate, fetched_at, station_pos (index in the data
     array, from 0), meta (struct) and series (array of day arrays).
+
+    Each body is parsed once, inside the generator: a body without a data
+    array gives no rows, and only text that is not a JSON object is
+    filtered out beforehand (a cheap key scan that reaches the scan node).
     """
-    good = good_bodies(parse_bodies(responses))
-    return good.select(
+    objects = responses.where(F.json_object_keys("body").isNotNull())
+    parsed = F.from_json(F.col("body"), schemas.RESPONSE_BODY).getField("data")
+    return objects.select(
         "response_id",
         "sdate",
         "fetched_at",
-        F.posexplode("parsed.data").alias("station_pos", "station"),
+        F.posexplode(parsed).alias("station_pos", "station"),
     ).select(
         "response_id",
         "sdate",
