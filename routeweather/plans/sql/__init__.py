@@ -4,7 +4,8 @@ Each file is named after the job it describes and reads the landed tables
 as views named flight_records, weather_stations and weather_responses.
 Shared pieces are spliced in by placeholder: {clean} (clean flights),
 {observations} (daily station observations), {fact} (the route-weather
-fact) and {arrival} (the column the arrival precipitation is matched on).
+fact), {arrival} (the column the arrival precipitation is matched on) and
+{join} (the kind of precipitation join).
 The test suite runs them in DuckDB and compares the results with the jobs.
 """
 
@@ -13,7 +14,10 @@ from __future__ import annotations
 from importlib import resources
 
 # Jobs whose reference is another job's SQL with a different arrival key.
-_VARIANTS = {"route_weather_fact_as_coded": ("route_weather_fact", "origin")}
+_VARIANTS = {
+    "route_weather_fact_as_coded": ("route_weather_fact", "origin", "JOIN"),
+    "route_weather_fact_all_routes": ("route_weather_fact", "dest", "LEFT JOIN"),
+}
 
 
 def _read(name: str) -> str:
@@ -22,10 +26,10 @@ def _read(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """The expanded reference SQL of job `name`."""
-    base, arrival = _VARIANTS.get(name, (name, "dest"))
+    base, arrival, join = _VARIANTS.get(name, (name, "dest", "JOIN"))
     text = _read(base)
     text = text.replace("{fact}", _read("route_weather_fact"))
-    text = text.replace("{arrival}", arrival)
+    text = text.replace("{arrival}", arrival).replace("{join}", join)
     text = text.replace("{clean}", _read("_clean"))
     return text.replace("{observations}", _read("_observations"))
 

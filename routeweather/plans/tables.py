@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routeweather.operators import star
 from routeweather.plans.study import Study
 
 
@@ -41,3 +42,11 @@ def airports_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).codes
+
+
+def route_weather_fact_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every route-day of the clean flights, with precipitation where the
+    airport-day has a weather row (NULL otherwise): the fact without the
+    silent loss of route-days at airports that have no station."""
+    study = Study(spark, data_dir)
+    return star.route_weather_fact(study.route_days, study.precip_for_join, how="left")

@@ -82,3 +82,24 @@ def station_requests(spark: SparkSession, data_dir: str, base_url: str = DEFAULT
     """Requests for the airports of the clean flights over the study period."""
     study = Study(spark, data_dir)
     return planner.station_requests(study.codes, study.start, study.end, base_url)
+
+
+def fetch_and_land(
+    spark: SparkSession,
+    data_dir: str,
+    fetcher=None,
+    *,
+    base_url: str = DEFAULT_SERVICE_URL,
+    landing: str | None = None,
+    partitions: int = 8,
+) -> DataFrame:
+    """Plan requests for the clean flights' airports, fetch them on the
+    executors and land each body once; returns the landed responses.
+
+    `partitions` caps the number of concurrent calls to the service.
+    """
+    from routeweather.sources.fetch import fetch_responses, land_responses
+
+    requests = station_requests(spark, data_dir, base_url)
+    fetched = fetch_responses(requests, fetcher, partitions=partitions)
+    return land_responses(spark, fetched, landing or fresh_dir(spark, "landed_responses"))
