@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,21 +29,35 @@ def staged_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.csv"
 
 
-def stage_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, mode: str = "overwrite") -> DataFrame:
+def _stage_one(name: str, df: DataFrame, root: str, mode: str) -> tuple[str, int, bool]:
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = kept.count()
+        if rows > 0:
+            stage_csv(kept, staged_path(root, name), schemas.STAR_TABLES[name], mode)
+    finally:
+        kept.unpersist()
+    return name, rows, rows > 0
+
+
+def stage_tables(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    root: str,
+    mode: str = "overwrite",
+    parallel: int = 4,
+) -> DataFrame:
     """Stage each non-empty table as headerless CSV in <root>/<table>.csv.
 
     Each table is persisted, counted and then written from the persisted
     copy, so it is computed once.  An empty table is not written and its
-    earlier files stay.  Returns table, rows, written.
+    earlier files stay.  The tables are independent Spark jobs and are
+    submitted from `parallel` threads, so small tables do not leave the
+    cluster idle.  Returns table, rows, written, in the given order.
     """
-    report = []
-    for name, df in tables.items():
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = kept.count()
-        if rows > 0:
-            stage_csv(kept, staged_path(root, name), schemas.STAR_TABLES[name], mode)
-        kept.unpersist()
-        report.append((name, rows, rows > 0))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(_stage_one, name, df, root, mode) for name, df in tables.items()]
+        report = [f.result() for f in futures]
     return spark.createDataFrame(report, "table string, rows bigint, written boolean")
 
 
