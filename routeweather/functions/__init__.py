@@ -21,7 +21,6 @@ from routeweather.functions.dates import (
 )
 from routeweather.functions.numbers import (
     array_element,
-    flag,
     parse_measure,
     parse_measure_decimal,
     safe_ratio,
@@ -34,7 +33,6 @@ __all__ = [
     "exact_code_count",
     "extract_faa",
     "extract_faa_loose",
-    "flag",
     "join_identifiers",
     "month_close",
     "observation_calendar",

@@ -20,11 +20,6 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator, denominator)
 
 
-def flag(condition: Column) -> Column:
-    """1 when the condition holds, else 0 (NULL counts as 0)."""
-    return F.when(condition, F.lit(1)).otherwise(F.lit(0))
-
-
 def parse_measure(raw: Column) -> Column:
     """A measurement string as a double when it is a plain decimal, else NULL."""
     return F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast("double"))

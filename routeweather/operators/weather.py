@@ -19,12 +19,13 @@ from routeweather.functions.codes import (
     extract_faa_loose,
     join_identifiers,
 )
-from routeweather.functions.dates import date_offset, observation_calendar
+from routeweather.functions.dates import observation_calendar
 from routeweather.functions.numbers import (
     MEASURE_DECIMAL,
     array_element,
     parse_measure,
 )
+from routeweather.operators.nested import date_series, explode_stations, flatten_structs
 from routeweather.sources.responses import parse_bodies
 
 
@@ -38,14 +39,14 @@ def station_entries(responses: DataFrame) -> DataFrame:
     array gives no rows, and only text that is not a JSON object is
     filtered out beforehand (a cheap key scan that reaches the scan node).
     """
-    objects = responses.where(F.json_object_keys("body").isNotNull())
-    parsed = F.from_json(F.col("body"), schemas.RESPONSE_BODY).getField("data")
-    return objects.select(
+    objects = responses.where(F.json_object_keys("body").isNotNull()).select(
         "response_id",
         "sdate",
         "fetched_at",
-        F.posexplode(parsed).alias("station_pos", "station"),
-    ).select(
+        F.from_json(F.col("body"), schemas.RESPONSE_BODY).getField("data").alias("data"),
+    )
+    stations = explode_stations(objects, "data", position="station_pos", alias="station")
+    return stations.select(
         "response_id",
         "sdate",
         "fetched_at",
@@ -56,20 +57,22 @@ def station_entries(responses: DataFrame) -> DataFrame:
 
 
 def response_stations(responses: DataFrame) -> DataFrame:
-    """Flat metadata rows, one per station entry of each usable body."""
-    entries = station_entries(responses)
-    return entries.select(
+    """Flat metadata rows, one per station entry of each usable body.
+
+    The metadata struct is flattened generically, so its fields become
+    columns whatever order the keys came in.
+    """
+    entries = station_entries(responses).select(
         "response_id",
         F.col("station_pos").alias("position"),
-        F.col("meta.uid").alias("uid"),
-        F.col("meta.name").alias("name"),
-        F.col("meta.state").alias("state"),
-        F.col("meta.elev").alias("elev"),
-        F.col("meta.ll").alias("ll"),
-        F.col("meta.sids").alias("sids"),
+        F.struct("meta").alias("m"),
         join_identifiers(F.col("meta.sids")).alias("sids_text"),
         F.coalesce(F.size("series"), F.lit(0)).alias("n_days"),
     )
+    flat = flatten_structs(entries)
+    return flat.select(
+        "response_id", "position", "uid", "name", "state", "elev", "ll", "sids", "sids_text", "n_days",
+    )
 
 
 def station_series_days(responses: DataFrame) -> DataFrame:
@@ -78,19 +81,16 @@ def station_series_days(responses: DataFrame) -> DataFrame:
     A station with an empty or absent series gives one row with NULL index,
     date = sdate and NULL value.  Nothing is filtered or de-duplicated.
     """
-    entries = station_entries(responses)
-    return entries.select(
-        "response_id",
-        "station_pos",
-        F.col("meta.uid").alias("uid"),
-        "sdate",
-        F.posexplode_outer("series").alias("i", "element"),
-    ).select(
+    entries = station_entries(responses).select(
+        "response_id", "station_pos", F.col("meta.uid").alias("uid"), "sdate", "series"
+    )
+    days = date_series(entries, "series", "sdate", position="i", alias="element")
+    return days.select(
         "response_id",
         "station_pos",
         "uid",
         "i",
-        date_offset(F.col("sdate"), F.col("i")).alias("date"),
+        "date",
         array_element(F.col("element"), 0).alias("value"),
     )
 
@@ -113,13 +113,10 @@ def _observation_rows(responses: DataFrame, exact: bool) -> DataFrame:
         F.col("meta.elev").alias("elev"),
         "series",
     ).where(F.col("faa").isNotNull())
-    days = stations.select(
-        "*", F.posexplode_outer("series").alias("i", "element")
-    ).drop("series")
-    date = date_offset(F.col("sdate"), F.col("i"))
+    days = date_series(stations, "series", "sdate", position="i", alias="element")
     raw = array_element(F.col("element"), 0)
     cal = observation_calendar(F.col("date"))
-    return days.withColumn("date", date).withColumn("pcpn_raw", raw).select(
+    return days.withColumn("pcpn_raw", raw).select(
         "uid",
         "name",
         "faa",
