@@ -1,6 +1,7 @@
 """Readers: landed tables, CSV folders, response bodies and service requests."""
 
 from routeweather.sources.csv import scan_csv
+from routeweather.sources.json import scan_json
 from routeweather.sources.requests import station_requests, window_starts
 from routeweather.sources.responses import (
     classify_responses,
@@ -23,6 +24,7 @@ __all__ = [
     "read_weather_responses",
     "read_weather_stations",
     "scan_csv",
+    "scan_json",
     "station_requests",
     "window_starts",
 ]

@@ -104,3 +104,19 @@ def test_response_coverage(spark):
     )
     got = {r.request_sids: (r.fetches, r.ok_fetches, r.last_ok, r.codes_missing) for r in weather.response_coverage(frame).collect()}
     assert got == {"AAA,BBB,CCC": (2, 1, 2, "BBB,CCC"), "DDD": (1, 0, None, None)}
+
+
+def test_scan_json_documents(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from routeweather.sources.json import scan_json
+
+    folder = os.path.join(scratch, "json_docs")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write(GOLDEN_BODY.replace("}, {", "},\n  {"))
+    docs = scan_json(spark, folder)
+    assert docs.select(F.size("data")).first()[0] == 5
+    assert docs.select(F.col("data")[1]["meta"]["name"]).first()[0] == 'Alpha, "Annex"'
