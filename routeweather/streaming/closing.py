@@ -10,11 +10,15 @@ operators.  `close_on_deadline` therefore keeps running sums in Spark's
 state store with `applyInPandasWithState` and an event-time time-out on the
 landing-time watermark.
 
-State is kept per outer key (for example origin and month close) and holds
-the sums of all inner keys (for example day and destination) as columnar
-arrays, so each micro-batch makes one vectorised pandas call per outer key
-rather than one per route-day.  An outer key's inner keys are bounded by
-destinations x days of one month, whatever the flight volume.
+State is kept per outer key (for example origin and month close) and a
+salt, and holds the sums of all inner keys (for example day and
+destination) as columnar arrays, so each micro-batch makes one vectorised
+pandas call per state key rather than one per route-day.  The salt, a hash
+of the row, spreads a hot outer key (a hub airport) over several tasks;
+each salted state emits partial sums, which `combine_partials` adds up per
+micro-batch.  Input chunks are aggregated as they arrive, so memory is
+bounded by the inner keys of one month (destinations x days), whatever the
+flight volume.
 """
 
 from __future__ import annotations
@@ -36,9 +40,14 @@ def close_on_deadline(
     deadline_ms: str,
     values: Sequence[str],
     event_time: str = "loaded_at",
+    salt_buckets: int = 4,
 ) -> DataFrame:
-    """Per (keys, inner): for each value column, the sum and the count of
-    non-NULL values (`<v>_sum`, `<v>_n`), emitted once after the deadline.
+    """Partial totals per (keys, inner, salt): for each value column, the sum
+    and the count of non-NULL values (`<v>_sum`, `<v>_n`), emitted once
+    after the deadline.  Add the partials up with `combine_partials`.
+
+    `salt_buckets` is how many tasks one outer key can be spread over; raise
+    it on large clusters where a single airport carries a large share.
 
     `deadline_ms` is a column of epoch milliseconds, equal for all rows of a
     key.  The input must carry a watermark on `event_time` (the landing
@@ -78,8 +87,10 @@ def close_on_deadline(
                 frame.insert(i, k, key[i])
             yield frame[names]
             return
-        parts = []
         deadline = None
+        merged = to_frame(state.get) if state.exists else None
+        if state.exists:
+            deadline = state.get[0]
         for pdf in batches:
             deadline = int(pdf[deadline_ms].iloc[0])
             part = pdf[inner_names].copy()
@@ -87,13 +98,9 @@ def close_on_deadline(
                 col = pd.to_numeric(pdf[v], errors="coerce").astype("float64")
                 part[s] = col.fillna(0.0)
                 part[n] = col.notna().astype("int64")
-            parts.append(part)
-        if state.exists:
-            prev = state.get
-            deadline = prev[0] if deadline is None else deadline
-            parts.append(to_frame(prev))
-        merged = pd.concat(parts, ignore_index=True).groupby(inner_names, sort=False, dropna=False).sum()
-        merged = merged.reset_index()
+            if merged is not None:
+                part = pd.concat([merged, part], ignore_index=True)
+            merged = part.groupby(inner_names, sort=False, dropna=False).sum().reset_index()
         acc = [deadline]
         for name in inner_names:
             acc.append(merged[name].tolist())
@@ -106,12 +113,22 @@ def close_on_deadline(
         return
         yield
 
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in stream.columns]), F.lit(max(1, salt_buckets)))
     cols = list(keys) + list(inner) + [event_time, deadline_ms] + [F.col(v).cast("double").alias(v) for v in values]
-    return stream.select(*cols).groupBy(*keys).applyInPandasWithState(
+    salted = stream.select(*cols, salt.alias("_salt"))
+    return salted.groupBy(*keys, "_salt").applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
+def combine_partials(partials: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Salted partial totals of one micro-batch added up per `group`."""
+    aggs = []
+    for v in values:
+        aggs += [F.sum(f"{v}_sum").alias(f"{v}_sum"), F.sum(f"{v}_n").alias(f"{v}_n")]
+    return partials.groupBy(*group).agg(*aggs)
+
+
 def total(sum_col: str, n_col: str):
     """The running sum as a total: NULL when no value was present."""
     return F.when(F.col(n_col) > 0, F.col(sum_col))

@@ -16,7 +16,7 @@ from routeweather import schemas
 from routeweather.functions.dates import month_close, parse_date
 from routeweather.functions.numbers import safe_ratio
 from routeweather.plans.study import STUDY_END, STUDY_START
-from routeweather.streaming.closing import close_on_deadline, total
+from routeweather.streaming.closing import close_on_deadline, combine_partials, total
 
 CLOSE_AFTER_DAYS = 45
 # Landing time may run this far behind within the stream before rows count
@@ -63,8 +63,15 @@ def counting_rows(stream: DataFrame, start=STUDY_START, end=STUDY_END, grace_day
     return rows.dropDuplicates(schemas.FLIGHT_COLUMNS)
 
 
-def route_day_stream(counting: DataFrame) -> DataFrame:
-    """Route-day measures, each emitted once after its month closes."""
+ROUTE_DAY_VALUES = [
+    "arr_delay", "weather_delay", "crs_elapsed_time", "actual_elapsed_time", "cancelled",
+    "diverted", "has_fl_num", "late30", "overrun", "weather_cancel",
+]
+WINDOW_VALUES = ["departure", "cancelled", "dep_delay"]
+
+
+def route_day_partials(counting: DataFrame) -> DataFrame:
+    """Salted partial route-day totals, each emitted once after its month closes."""
     quotient = safe_ratio(F.col("actual_elapsed_time"), F.col("crs_elapsed_time"))
     prepared = counting.select(
         "origin", "month_close", "fl_date", "dest", "loaded_at",
@@ -76,11 +83,12 @@ def route_day_stream(counting: DataFrame) -> DataFrame:
         F.when(quotient > 1.15, 1.0).alias("overrun"),
         F.when(F.col("cancellation_code") == "B", 1.0).alias("weather_cancel"),
     )
-    values = [
-        "arr_delay", "weather_delay", "crs_elapsed_time", "actual_elapsed_time", "cancelled",
-        "diverted", "has_fl_num", "late30", "overrun", "weather_cancel",
-    ]
-    closed = close_on_deadline(prepared, ["origin", "month_close"], ["fl_date", "dest"], "deadline_ms", values)
+    return close_on_deadline(prepared, ["origin", "month_close"], ["fl_date", "dest"], "deadline_ms", ROUTE_DAY_VALUES)
+
+
+def finish_route_days(partials: DataFrame) -> DataFrame:
+    """Route-day measures from one micro-batch of closed partial totals."""
+    closed = combine_partials(partials, ["fl_date", "origin", "dest"], ROUTE_DAY_VALUES)
     sched = total("crs_elapsed_time_sum", "crs_elapsed_time_n")
     actual = total("actual_elapsed_time_sum", "actual_elapsed_time_n")
     return closed.select(
@@ -99,23 +107,25 @@ def route_day_stream(counting: DataFrame) -> DataFrame:
     )
 
 
-def departure_window_stream(counting: DataFrame) -> DataFrame:
-    """Per origin and scheduled-departure hour: departures, cancellations,
-    mean departure delay; each window emitted once after its month closes.
-
-    The scheduled departure is the flight day plus crs_dep_time read as
-    hhmm, on the local clock without a zone.
-    """
+def departure_window_partials(counting: DataFrame) -> DataFrame:
+    """Salted partial totals per origin and scheduled-departure hour."""
     hour = F.floor(F.col("crs_dep_time") / 100).cast("int")
     prepared = counting.select(
         "origin", "month_close", "fl_date", hour.alias("hour"), "loaded_at",
         F.unix_millis("month_close").alias("deadline_ms"),
         F.lit(1.0).alias("departure"), "cancelled", "dep_delay",
     )
-    closed = close_on_deadline(
-        prepared, ["origin", "month_close"], ["fl_date", "hour"], "deadline_ms",
-        ["departure", "cancelled", "dep_delay"],
-    )
+    return close_on_deadline(prepared, ["origin", "month_close"], ["fl_date", "hour"], "deadline_ms", WINDOW_VALUES)
+
+
+def finish_departure_windows(partials: DataFrame) -> DataFrame:
+    """Per origin and 1-hour window starting on the hour: departures,
+    cancellations and mean departure delay.
+
+    The scheduled departure is the flight day plus crs_dep_time read as
+    hhmm, on the local clock without a zone.
+    """
+    closed = combine_partials(partials, ["origin", "fl_date", "hour"], WINDOW_VALUES)
     start = F.to_timestamp_ntz(F.col("fl_date").cast("string")) + F.make_interval(hours=F.col("hour"))
     return closed.select(
         "origin",
@@ -126,6 +136,33 @@ def departure_window_stream(counting: DataFrame) -> DataFrame:
     )
 
 
+def run_batches_to_folder(partials: DataFrame, finish, path: str, checkpoint: str) -> StreamingQuery:
+    """Run a stream of closed partials over everything available; each
+    micro-batch is finished and written to its own folder <path>/batch=<id>.
+
+    A replayed batch overwrites its own folder, so restarts from the
+    checkpoint never emit a batch twice.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        finish(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    query = (
+        partials.writeStream.outputMode("append")
+        .foreachBatch(each)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query
+
+
+def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The rows written by `run_batches_to_folder`."""
+    return spark.read.parquet(path).select(*columns)
+
+
 def late_rows_by_file(stream: DataFrame, grace_days: int = CLOSE_AFTER_DAYS) -> DataFrame:
     """Per landed file: rows, rows landed after their month closed, first and
     last landing time.  Rows without a flight date are never late."""
@@ -181,12 +218,13 @@ def dedup_to_sink(spark: SparkSession, landing: str, path: str, checkpoint: str)
 
 def route_days_to_sink(spark: SparkSession, landing: str, path: str, checkpoint: str, late_path: str, late_checkpoint: str) -> None:
     """Route-day measures and the per-file late-row side output."""
-    stream = read_landing(spark, landing)
-    run_to_sink(route_day_stream(counting_rows(stream)), path, checkpoint)
+    partials = route_day_partials(counting_rows(read_landing(spark, landing)))
+    run_batches_to_folder(partials, finish_route_days, path, checkpoint)
     run_replacing(late_rows_by_file(read_landing(spark, landing)), late_path, late_checkpoint)
 
 
 def windows_to_sink(spark: SparkSession, landing: str, path: str, checkpoint: str) -> StreamingQuery:
-    return run_to_sink(departure_window_stream(counting_rows(read_landing(spark, landing))), path, checkpoint)
+    partials = departure_window_partials(counting_rows(read_landing(spark, landing)))
+    return run_batches_to_folder(partials, finish_departure_windows, path, checkpoint)
 
 
