@@ -10,15 +10,14 @@ operators.  `close_on_deadline` therefore keeps running sums in Spark's
 state store with `applyInPandasWithState` and an event-time time-out on the
 landing-time watermark.
 
-State is kept per outer key (for example origin and month close) and a
-salt, and holds the sums of all inner keys (for example day and
-destination) as columnar arrays, so each micro-batch makes one vectorised
-pandas call per state key rather than one per route-day.  The salt, a hash
-of the row, spreads a hot outer key (a hub airport) over several tasks;
-each salted state emits partial sums, which `combine_partials` adds up per
-micro-batch.  Input chunks are aggregated as they arrive, so memory is
-bounded by the inner keys of one month (destinations x days), whatever the
-flight volume.
+State is kept per outer key (the month close) and a salt, and holds the
+sums of all inner keys (for example day, origin and destination) as
+columnar arrays, so each micro-batch makes a few vectorised pandas calls
+rather than one per route-day.  The salt, a hash of the row, spreads the
+rows of any key, such as a hub airport's, over several tasks; each salted
+state emits partial sums, which `combine_partials` adds up per micro-batch.
+Input chunks are aggregated as they arrive, so memory is bounded by the
+inner keys of one month (routes x days), whatever the flight volume.
 """
 
 from __future__ import annotations
@@ -40,14 +39,14 @@ def close_on_deadline(
     deadline_ms: str,
     values: Sequence[str],
     event_time: str = "loaded_at",
-    salt_buckets: int = 4,
+    salt_buckets: int = 8,
 ) -> DataFrame:
     """Partial totals per (keys, inner, salt): for each value column, the sum
     and the count of non-NULL values (`<v>_sum`, `<v>_n`), emitted once
     after the deadline.  Add the partials up with `combine_partials`.
 
-    `salt_buckets` is how many tasks one outer key can be spread over; raise
-    it on large clusters where a single airport carries a large share.
+    `salt_buckets` is how many tasks one outer key is spread over; raise it
+    on large clusters.
 
     `deadline_ms` is a column of epoch milliseconds, equal for all rows of a
     key.  The input must carry a watermark on `event_time` (the landing

@@ -83,7 +83,7 @@ def route_day_partials(counting: DataFrame) -> DataFrame:
         F.when(quotient > 1.15, 1.0).alias("overrun"),
         F.when(F.col("cancellation_code") == "B", 1.0).alias("weather_cancel"),
     )
-    return close_on_deadline(prepared, ["origin", "month_close"], ["fl_date", "dest"], "deadline_ms", ROUTE_DAY_VALUES)
+    return close_on_deadline(prepared, ["month_close"], ["fl_date", "origin", "dest"], "deadline_ms", ROUTE_DAY_VALUES)
 
 
 def finish_route_days(partials: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def departure_window_partials(counting: DataFrame) -> DataFrame:
         F.unix_millis("month_close").alias("deadline_ms"),
         F.lit(1.0).alias("departure"), "cancelled", "dep_delay",
     )
-    return close_on_deadline(prepared, ["origin", "month_close"], ["fl_date", "hour"], "deadline_ms", WINDOW_VALUES)
+    return close_on_deadline(prepared, ["month_close"], ["origin", "fl_date", "hour"], "deadline_ms", WINDOW_VALUES)
 
 
 def finish_departure_windows(partials: DataFrame) -> DataFrame:
@@ -211,20 +211,28 @@ def run_replacing(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def dedup_to_sink(spark: SparkSession, landing: str, path: str, checkpoint: str) -> StreamingQuery:
+def dedup_to_sink(
+    spark: SparkSession, landing: str, path: str, checkpoint: str, files_per_batch: int = 1
+) -> StreamingQuery:
     """De-duplicated landing stream written to a flight table."""
-    return run_to_sink(dedup_stream(read_landing(spark, landing)), path, checkpoint)
+    return run_to_sink(dedup_stream(read_landing(spark, landing, files_per_batch)), path, checkpoint)
 
 
-def route_days_to_sink(spark: SparkSession, landing: str, path: str, checkpoint: str, late_path: str, late_checkpoint: str) -> None:
+def route_days_to_sink(
+    spark: SparkSession, landing: str, path: str, checkpoint: str, late_path: str, late_checkpoint: str,
+    files_per_batch: int = 1,
+) -> None:
     """Route-day measures and the per-file late-row side output."""
-    partials = route_day_partials(counting_rows(read_landing(spark, landing)))
+    partials = route_day_partials(counting_rows(read_landing(spark, landing, files_per_batch)))
     run_batches_to_folder(partials, finish_route_days, path, checkpoint)
-    run_replacing(late_rows_by_file(read_landing(spark, landing)), late_path, late_checkpoint)
+    run_replacing(late_rows_by_file(read_landing(spark, landing, files_per_batch)), late_path, late_checkpoint)
 
 
-def windows_to_sink(spark: SparkSession, landing: str, path: str, checkpoint: str) -> StreamingQuery:
-    partials = departure_window_partials(counting_rows(read_landing(spark, landing)))
+def windows_to_sink(
+    spark: SparkSession, landing: str, path: str, checkpoint: str, files_per_batch: int = 1
+) -> StreamingQuery:
+    """Hourly departure windows written batch by batch."""
+    partials = departure_window_partials(counting_rows(read_landing(spark, landing, files_per_batch)))
     return run_batches_to_folder(partials, finish_departure_windows, path, checkpoint)
 
 

@@ -64,7 +64,9 @@ def upsert_observations(spark: SparkSession, batch: DataFrame, table: str, quara
     return months
 
 
-def observations_to_table(spark: SparkSession, landing: str, table: str, checkpoint: str, quarantine: str) -> None:
+def observations_to_table(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, quarantine: str, files_per_batch: int = 1
+) -> None:
     """Keep the observation table current as responses land."""
     ensure_checkpoint_dir(spark)
 
@@ -72,7 +74,7 @@ def observations_to_table(spark: SparkSession, landing: str, table: str, checkpo
         upsert_observations(spark, batch, table, quarantine)
 
     query = (
-        read_responses_stream(spark, landing).writeStream.foreachBatch(each)
+        read_responses_stream(spark, landing, files_per_batch).writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
@@ -92,7 +94,7 @@ def recompute_fact_months(spark: SparkSession, months: list, flights_table: str,
 
 def corrected_fact_streams(
     spark: SparkSession, flight_landing: str, response_landing: str, root: str,
-    start=STUDY_START, end=STUDY_END,
+    start=STUDY_START, end=STUDY_END, files_per_batch: int = 1,
 ) -> None:
     """Run the weather and flight streams over what has landed.
 
@@ -116,8 +118,8 @@ def corrected_fact_streams(
         recompute_fact_months(spark, months, flights_table, obs_table, fact_table)
 
     for source, each, ckpt in (
-        (read_responses_stream(spark, response_landing), weather_batch, f"{root}/_ckpt_weather"),
-        (read_landing(spark, flight_landing), flight_batch, f"{root}/_ckpt_flights"),
+        (read_responses_stream(spark, response_landing, files_per_batch), weather_batch, f"{root}/_ckpt_weather"),
+        (read_landing(spark, flight_landing, files_per_batch), flight_batch, f"{root}/_ckpt_flights"),
     ):
         query = source.writeStream.foreachBatch(each).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
         query.awaitTermination()
