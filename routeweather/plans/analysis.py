@@ -63,7 +63,7 @@ def airport_day_traffic_weather(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_airport_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_airport_distinct_flights(Study(spark, data_dir).clean)
+    return approx.approx_airport_distinct_flights(Study(spark, data_dir).in_range)
 
 
 def approx_route_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.connected_components(Study(spark, data_dir).clean)
+    return graph.connected_components(Study(spark, data_dir).in_range)
 
 
 def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,19 @@ class Study:
             self.flight_records, self.start, self.end, persist=self.persist_clean
         )
 
+    @cached_property
+    def in_range(self) -> DataFrame:
+        """Flights in the period with date, origin and destination set, repeats
+        not removed.
+
+        Enough for results that do not depend on how often a row occurs
+        (distinct values, minimum and maximum): such jobs read only the
+        columns they use and skip the full-row de-duplication shuffle.
+        """
+        return cleaning.drop_null_keys(
+            cleaning.filter_date_range(self.flight_records, "fl_date", self.start, self.end)
+        )
+
     @cached_property
     def observations(self) -> DataFrame:
         return weather.station_observations(self.weather_responses)
@@ -65,7 +78,7 @@ class Study:
 
     @cached_property
     def codes(self) -> DataFrame:
-        return star.airport_codes(self.clean)
+        return star.airport_codes(self.in_range)
 
     @cached_property
     def route_days(self) -> DataFrame:
@@ -81,11 +94,11 @@ class Study:
 
     @cached_property
     def flights_table(self) -> DataFrame:
-        return star.flights_dimension(self.clean)
+        return star.flights_dimension(self.in_range)
 
     @cached_property
     def dates_table(self) -> DataFrame:
-        return star.dates_dimension(self.clean)
+        return star.dates_dimension(self.in_range)
 
     @cached_property
     def airports_table(self) -> DataFrame:
