@@ -21,7 +21,7 @@ from routeweather.streaming.closing import close_on_deadline, combine_partials,
 CLOSE_AFTER_DAYS = 45
 # Landing time may run this far behind within the stream before rows count
 # as late for de-duplication state.
-DEDUP_DELAY = "1 hour"
+DEDUP_DELAY = "1 day"
 
 
 def read_landing(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
