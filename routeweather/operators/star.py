@@ -118,7 +118,7 @@ def route_weather_fact(
 
     pcpn_dep is the airport-day precipitation at (fl_date, origin), pcpn_arr
     at (fl_date, `arrival_key`).  `arrival_key='origin'` looks the arrival
-    value up at the departure airport, as the original job did.  With the
+    value up at the departure airport, so pcpn_arr equals pcpn_dep.  With the
     default inner joins, route-days without a match at either end drop;
     `how='left'` keeps them with NULL precipitation.
 

@@ -66,7 +66,7 @@ def spark_rows(df, digits: int = 9) -> list[tuple]:
 def assert_same(spark_df, expected: pd.DataFrame, digits: int = 9) -> None:
     cols = spark_df.columns
     missing = [c for c in cols if c not in expected.columns]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"expected result lacks columns {missing}"
     got = spark_rows(spark_df, digits)
     want = rows_of(expected, cols, digits)
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
