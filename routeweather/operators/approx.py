@@ -43,6 +43,6 @@ def approx_heavy_routes(clean: DataFrame, min_share: float = 0.01) -> DataFrame:
     routes = clean.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("_n")).persist()
     total = routes.agg(F.sum("_n")).first()[0] or 0
     if total == 0:
-        return routes.select("origin", "dest", F.lit(None).cast("double").alias("est_share")).limit(0)
+        return routes.where(F.lit(False)).select("origin", "dest", F.lit(None).cast("double").alias("est_share"))
     share = F.col("_n") / F.lit(float(total))
     return routes.where(share >= min_share).select("origin", "dest", share.alias("est_share"))

@@ -46,14 +46,13 @@ def connected_components(clean: DataFrame, max_rounds: int = 100) -> DataFrame:
         updated = (
             labels.unionByName(offered).groupBy("faa").agg(F.min("component").alias("component"))
         ).checkpoint()
-        changed = (
+        unchanged = (
             updated.join(labels.withColumnRenamed("component", "_old"), "faa")
             .where(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
+            .isEmpty()
         )
         labels = updated
-        if changed == 0:
+        if unchanged:
             break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("faa", "component", "size")

@@ -33,7 +33,7 @@ def read_responses_stream(spark: SparkSession, folder: str, files_per_batch: int
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(path).limit(0).collect()
+        _ = spark.read.parquet(path).schema
         return True
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
