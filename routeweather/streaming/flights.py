@@ -70,7 +70,7 @@ ROUTE_DAY_VALUES = [
 WINDOW_VALUES = ["departure", "cancelled", "dep_delay"]
 
 
-def route_day_partials(counting: DataFrame) -> DataFrame:
+def route_day_partials(counting: DataFrame, salt_buckets: int = 8) -> DataFrame:
     """Salted partial route-day totals, each emitted once after its month closes."""
     quotient = safe_ratio(F.col("actual_elapsed_time"), F.col("crs_elapsed_time"))
     prepared = counting.select(
@@ -83,7 +83,10 @@ def route_day_partials(counting: DataFrame) -> DataFrame:
         F.when(quotient > 1.15, 1.0).alias("overrun"),
         F.when(F.col("cancellation_code") == "B", 1.0).alias("weather_cancel"),
     )
-    return close_on_deadline(prepared, ["month_close"], ["fl_date", "origin", "dest"], "deadline_ms", ROUTE_DAY_VALUES)
+    return close_on_deadline(
+        prepared, ["month_close"], ["fl_date", "origin", "dest"], "deadline_ms", ROUTE_DAY_VALUES,
+        salt_buckets=salt_buckets,
+    )
 
 
 def finish_route_days(partials: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def finish_route_days(partials: DataFrame) -> DataFrame:
     )
 
 
-def departure_window_partials(counting: DataFrame) -> DataFrame:
+def departure_window_partials(counting: DataFrame, salt_buckets: int = 8) -> DataFrame:
     """Salted partial totals per origin and scheduled-departure hour."""
     hour = F.floor(F.col("crs_dep_time") / 100).cast("int")
     prepared = counting.select(
@@ -115,7 +118,10 @@ def departure_window_partials(counting: DataFrame) -> DataFrame:
         F.unix_millis("month_close").alias("deadline_ms"),
         F.lit(1.0).alias("departure"), "cancelled", "dep_delay",
     )
-    return close_on_deadline(prepared, ["month_close"], ["origin", "fl_date", "hour"], "deadline_ms", WINDOW_VALUES)
+    return close_on_deadline(
+        prepared, ["month_close"], ["origin", "fl_date", "hour"], "deadline_ms", WINDOW_VALUES,
+        salt_buckets=salt_buckets,
+    )
 
 
 def finish_departure_windows(partials: DataFrame) -> DataFrame:
@@ -220,19 +226,20 @@ def dedup_to_sink(
 
 def route_days_to_sink(
     spark: SparkSession, landing: str, path: str, checkpoint: str, late_path: str, late_checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1, salt_buckets: int = 8,
 ) -> None:
     """Route-day measures and the per-file late-row side output."""
-    partials = route_day_partials(counting_rows(read_landing(spark, landing, files_per_batch)))
+    partials = route_day_partials(counting_rows(read_landing(spark, landing, files_per_batch)), salt_buckets)
     run_batches_to_folder(partials, finish_route_days, path, checkpoint)
     run_replacing(late_rows_by_file(read_landing(spark, landing, files_per_batch)), late_path, late_checkpoint)
 
 
 def windows_to_sink(
-    spark: SparkSession, landing: str, path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, path: str, checkpoint: str, files_per_batch: int = 1,
+    salt_buckets: int = 8,
 ) -> StreamingQuery:
     """Hourly departure windows written batch by batch."""
-    partials = departure_window_partials(counting_rows(read_landing(spark, landing, files_per_batch)))
+    partials = departure_window_partials(counting_rows(read_landing(spark, landing, files_per_batch)), salt_buckets)
     return run_batches_to_folder(partials, finish_departure_windows, path, checkpoint)
 
 
