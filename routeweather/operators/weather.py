@@ -293,3 +293,30 @@ def airport_station_coverage(clean: DataFrame, stations: DataFrame) -> DataFrame
         F.when(F.col("stations") == 0, "none").when(F.col("stations") == 1, "one").otherwise("shared")
     )
     return joined.select("faa", "flights", "stations", status.alias("status"))
+
+
+def station_day_gaps(observations: DataFrame, start, end) -> DataFrame:
+    """Runs of consecutive days in [start, end] without a usable measurement,
+    per station: uid, faa, start_date, end_date, days.
+
+    A day is a gap when the station has no row for it or its pcpn is NULL.
+    Each station's calendar is generated from the period (one row per day,
+    bounded by the period's length), joined to its observations, and
+    consecutive gap days share date - row_number, as in any
+    gaps-and-islands grouping; the window holds one station's days.
+    """
+    from routeweather.functions.dates import parse_date
+
+    stations = observations.groupBy("uid").agg(F.max_by("faa", "date").alias("faa"))
+    calendar = stations.select(
+        "uid", "faa", F.explode(F.sequence(parse_date(start), parse_date(end))).alias("date")
+    )
+    valued = observations.where(F.col("pcpn").isNotNull()).select("uid", "date").distinct()
+    gaps = calendar.join(valued, ["uid", "date"], "left_anti")
+    order = Window.partitionBy("uid").orderBy("date")
+    runs = gaps.withColumn("_run", F.date_sub(F.col("date"), F.row_number().over(order)))
+    return runs.groupBy("uid", "faa", "_run").agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count(F.lit(1)).cast("int").alias("days"),
+    ).drop("_run")

@@ -103,3 +103,9 @@ def fetch_and_land(
     requests = station_requests(spark, data_dir, base_url)
     fetched = fetch_responses(requests, fetcher, partitions=partitions)
     return land_responses(spark, fetched, landing or fresh_dir(spark, "landed_responses"))
+
+
+def station_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days without a usable measurement per station, for re-fetching."""
+    study = Study(spark, data_dir)
+    return weather.station_day_gaps(study.observations, study.start, study.end)
