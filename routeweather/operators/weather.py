@@ -18,15 +18,16 @@ from routeweather.functions.codes import (
     extract_faa,
     extract_faa_loose,
     join_identifiers,
+    station_codes,
 )
-from routeweather.functions.dates import observation_calendar
+from routeweather.functions.dates import observation_calendar, parse_date
 from routeweather.functions.numbers import (
     MEASURE_DECIMAL,
     array_element,
     parse_measure,
 )
 from routeweather.operators.nested import date_series, explode_stations, flatten_structs
-from routeweather.sources.responses import parse_bodies
+from routeweather.sources.responses import STATUS_OK, parse_bodies
 
 
 def station_entries(responses: DataFrame) -> DataFrame:
@@ -214,9 +215,6 @@ def response_coverage(responses: DataFrame) -> DataFrame:
     for which no station of that body has an identifier '<code> 3'.
     Both are NULL when no fetch was usable.
     """
-    from routeweather.functions.codes import station_codes
-    from routeweather.sources.responses import STATUS_OK
-
     parsed = parse_bodies(responses)
     ok = F.col("status") == STATUS_OK
     present = F.flatten(
@@ -253,8 +251,6 @@ def station_missing_days(observations: DataFrame, start, end) -> DataFrame:
     Observations hold one row per (uid, date), so counting rows counts
     days.  faa is the station's code on its latest date.
     """
-    from routeweather.functions.dates import parse_date
-
     in_period = F.col("date").between(parse_date(start), parse_date(end))
     period_days = F.datediff(parse_date(end), parse_date(start)) + 1
     agg = observations.groupBy("uid").agg(
@@ -278,8 +274,6 @@ def airport_station_coverage(clean: DataFrame, stations: DataFrame) -> DataFrame
     status is 'none', 'one' or 'shared' for 0, 1 or more stations.  A flight
     counts once per code even when origin and destination are equal.
     """
-    from routeweather.functions.codes import station_codes
-
     flights = clean.select(
         F.explode(F.array_distinct(F.array("origin", "dest"))).alias("faa")
     ).groupBy("faa").agg(F.count(F.lit(1)).alias("flights"))
@@ -305,8 +299,6 @@ def station_day_gaps(observations: DataFrame, start, end) -> DataFrame:
     consecutive gap days share date - row_number, as in any
     gaps-and-islands grouping; the window holds one station's days.
     """
-    from routeweather.functions.dates import parse_date
-
     stations = observations.groupBy("uid").agg(F.max_by("faa", "date").alias("faa"))
     calendar = stations.select(
         "uid", "faa", F.explode(F.sequence(parse_date(start), parse_date(end))).alias("date")
