@@ -42,7 +42,9 @@ def _norm(v, digits: int):
         return ts.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "item"):
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+        v = v.tolist()
+    elif hasattr(v, "item"):
         return _norm(v.item(), digits)
     if isinstance(v, (list, tuple)):
         return "|".join(str(_norm(x, digits)) for x in v)
