@@ -99,6 +99,11 @@ class BinaryFuseFilter:
         return cls(int(seed), int(segment), np.frombuffer(raw, np.uint8, offset=16))
 
 
+def digest(text: bytes) -> bytes:
+    """SHA-256 of a UTF-8 text whose letters A to Z are lower-cased; `bytes.lower` touches no others."""
+    return hashlib.sha256(text.lower()).digest()
+
+
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id, digest (SHA-256), n_bytes and key (the digest's first 64 bits) of each text.
 
@@ -111,15 +116,14 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 rows = batch.slice(start, SLICE_ROWS)
-                # Lower-casing bytes touches only A to Z.
                 texts = rows.column(1).to_pylist()
-                digests = [hashlib.sha256(t.lower()).digest() for t in texts]
+                digests = [digest(text) for text in texts]
                 keys = np.frombuffer(b"".join(d[:8] for d in digests), "<i8")
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows.column(0),
                         pa.array(digests, pa.binary()),
-                        pa.array([len(t) for t in texts], pa.int64()),
+                        pa.array([len(text) for text in texts], pa.int64()),
                         pa.array(keys),
                     ],
                     names=[id_col, "digest", "n_bytes", "key"],
@@ -208,11 +212,23 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without those whose text a document with a larger doc_id has."""
-    kept = deduplicate(docs).where("kept").select("doc_id").distinct()
-    rows = docs.where(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi")
-    lone = docs.where(F.col("doc_id").isNull())
-    return rows.unionByName(lone).dropDuplicates(["doc_id", "text"])
+    """The documents, all columns as they are, without those whose text one with a larger doc_id has.
+
+    Of a row that is there several times, one stays.
+    """
+    at = docs.columns.index("text")
+    schema = T.StructType([*docs.schema, T.StructField("_digest", T.BinaryType())])
+
+    def run(batches):
+        for rows in batches:
+            texts = rows.column(at).cast(pa.binary()).fill_null(b"")
+            digests = pa.array([digest(text.as_py()) for text in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([*rows.columns, digests], names=[*rows.schema.names, "_digest"])
+
+    kept = deduplicate(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_kept"))
+    stays = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_kept"))
+    rows = docs.mapInArrow(run, schema).join(kept.distinct(), stays, "left_semi")
+    return rows.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

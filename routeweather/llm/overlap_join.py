@@ -222,6 +222,13 @@ def similar_texts(
     return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"))
 
 
+def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents, all columns as they are, of which each class of similar texts keeps the smallest doc_id."""
+    found = similar_texts(docs, words, percent)
+    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every document under links of 85 % similarity of four-word n-grams."""
     return similar_texts(read_table(spark, data_dir, "documents"), words=4, percent=85)

@@ -157,14 +157,20 @@ def fit_toxicity(
     return words, fit_logistic(row, feature, label, np.stack([mentioned, other[mentioned]], axis=1), len(words))
 
 
+def text_scores(texts: pa.Array, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How likely each text is toxic, from 0 to 1; a NULL or empty text scores like one without telling words."""
+    total = np.full(len(texts), weights[-1])
+    if len(words):
+        owner, hashes = distinct_words(texts)
+        at = np.searchsorted(words, hashes).clip(max=len(words) - 1)
+        total += np.bincount(owner, np.where(words[at] == hashes, weights[at], 0), len(texts))
+    return 1 / (1 + np.exp(-total))
+
+
 def score_toxicity(
     docs: DataFrame, words: np.ndarray, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """id, score: how likely each whole text is toxic, from 0 to 1.
-
-    A NULL or empty text gets the score of a text without telling words.  Rows
-    map one to one, and other columns are not read.
-    """
+    """id, score of each whole text.  Rows map one to one, and other columns are not read."""
     chosen = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))
     key_type = chosen.schema[0].dataType.simpleString()
 
@@ -172,17 +178,27 @@ def score_toxicity(
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 rows = batch.slice(start, SLICE_ROWS)
-                owner, hashes = distinct_words(rows.column(1))
-                at = np.searchsorted(words, hashes).clip(max=len(words) - 1)
-                value = np.where(words[at] == hashes, weights[at], 0) if len(words) else np.zeros(len(owner))
-                score = np.bincount(owner, value, rows.num_rows) + weights[-1]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(1 / (1 + np.exp(-score)), pa.float64())], names=[id_col, "score"]
-                )
+                score = pa.array(text_scores(rows.column(1), words, weights), pa.float64())
+                yield pa.RecordBatch.from_arrays([rows.column(0), score], names=[id_col, "score"])
 
     return chosen.mapInArrow(run, f"`{id_col}` {key_type}, score double")
 
 
+def drop_toxic(
+    docs: DataFrame, words: np.ndarray, weights: np.ndarray, threshold: float = THRESHOLD, text_col: str = "text"
+) -> DataFrame:
+    """The rows, all columns as they are, whose text scores below the threshold."""
+    at = docs.columns.index(text_col)
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(start, SLICE_ROWS)
+                yield rows.filter(pa.array(text_scores(rows.column(at), words, weights) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity score of every document; a quarter of the documents is held out of learning."""
     docs = read_table(spark, data_dir, "documents")
