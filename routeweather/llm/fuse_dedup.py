@@ -206,7 +206,11 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     path = fresh_dir(spark, "snapshot")
     buckets(digests.where(~new), id_col).write.parquet(path)
     merged = merge_batch(spark.read.parquet(path), buckets(digests.where(new), id_col))
-    joined = digests.select(id_col, "digest", "n_bytes").join(merged, ["digest", "n_bytes"])
+    # Between two stored tables Spark can split the rows of a text that very many documents have.
+    path = fresh_dir(spark, "classes")
+    merged.write.parquet(path)
+    classes = spark.read.parquet(path).select("digest", "n_bytes", "keep_id", "group_size")
+    joined = digests.select(id_col, "digest", "n_bytes").join(classes, ["digest", "n_bytes"])
     kept = F.col(id_col).eqNullSafe(F.col("keep_id"))
     return joined.select(id_col, "keep_id", "group_size", kept.alias("kept"), "digest")
 
