@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeweather.llm.corpus import WORD_SEPARATORS, fold, read_table
+from routeweather.llm.corpus import WORD_SEPARATORS, fold, read_table, slices
 from routeweather.llm.word_arrays import spread, text_bytes, word_hashes, word_spans
 from routeweather.workspace import fresh_dir
 
@@ -35,7 +35,7 @@ DEPTH = 5
 # A context and next byte enter the tree if they make up at least one in so many training
 # bytes.  So a depth has at most so many of them, however large the corpus is.
 RESOLUTION = 1 << 19
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # What is taken from each known word's count and left to the bytes' tree.
 DISCOUNT = 0.5
 # Components of a corpus at most; texts of all other groups make up the last one.
@@ -45,10 +45,23 @@ _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8
 _WORD_END, _TEXT_END = 0x20, 0x0A
 BLOCK_SCHEMA = (
     "block string, ids array<long>, held_out array<boolean>, n_tokens array<long>, tokens binary, "
-    "hashes binary, counts binary, spelling binary, lengths binary"
+    "counts binary, spelling binary, lengths binary"
 )
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Whole numbers of 0 to 2**63 as compressed bytes, the low bytes of all before the next ones."""
+    planes = np.ascontiguousarray(numbers.astype("<i8").reshape(-1).view(np.uint8).reshape(-1, 8).T)
+    return len(numbers.reshape(-1)).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueeze(raw: bytes) -> np.ndarray:
+    """The numbers that `squeeze` has packed."""
+    n = int.from_bytes(raw[:8], "little")
+    planes = np.frombuffer(pa.decompress(raw[8:], 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<i8").reshape(-1)
+
+
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """The logarithm of the gamma function for x > 0, by Stirling's series."""
     shift, x = np.zeros_like(x), x.astype(float)
@@ -185,12 +198,12 @@ def text_blocks(
         data, bounds = text_bytes(rows.column(2).combine_chunks())
         data = _LOWER[data]
         starts, lengths, first = word_spans(data, bounds, WORD_SEPARATORS)
-        hashes, at, number = np.unique(
+        words_there, at, number = np.unique(
             word_hashes(data, starts, lengths), return_index=True, return_inverse=True
         )
         held = rows.column(1).to_numpy().astype(bool)
         words = np.diff(first)
-        size = len(hashes) + 1
+        size = len(words_there) + 1
         train = np.repeat(~held, words)
         row = rows.column(3).to_numpy() * size
         counts = np.bincount((np.repeat(row, words) + number + 1)[train], minlength=n_components * size)
@@ -210,29 +223,21 @@ def text_blocks(
             pa.array([held.tolist()], pa.list_(pa.bool_())),
             pa.array([(words + 1).tolist()], pa.list_(pa.int64())),
             *(
-                pa.array([a.tobytes()], pa.binary())
-                for a in (
-                    tokens,
-                    np.append(np.uint64(0), hashes),
-                    counts.astype(np.int32),
-                    np.roll(spelling, 1),
-                    np.roll(spelled, 1).astype(np.int64),
-                )
+                pa.array([squeeze(a)], pa.binary())
+                for a in (tokens, counts, np.roll(spelling, 1), np.roll(spelled, 1))
             ),
         ]
         return pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in BLOCK_SCHEMA.split(", ")])
 
     def run(batches):
         held, size, number, part = [], 0, 0, 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
-                part = rows.column(4)[0].as_py()
-                held.append(rows)
-                size += rows.column(2).nbytes
-                if size >= BLOCK_BYTES:
-                    yield take_apart(pa.Table.from_batches(held), f"{part}-{number}")
-                    held, size, number = [], 0, number + 1
+        for rows in slices(batches):
+            part = rows.column(4)[0].as_py()
+            held.append(rows)
+            size += rows.column(2).nbytes
+            if size >= BLOCK_BYTES:
+                yield take_apart(pa.Table.from_batches(held), f"{part}-{number}")
+                held, size, number = [], 0, number + 1
         if held:
             yield take_apart(pa.Table.from_batches(held), f"{part}-{number}")
 
@@ -249,17 +254,18 @@ def count_grams(blocks: DataFrame, depth: int = DEPTH) -> DataFrame:
     def run(batches):
         for rows in batches:
             for spelling, lengths, counts in zip(rows["spelling"], rows["lengths"], rows["counts"], strict=True):
-                lengths = np.frombuffer(lengths, np.int64)
-                grams, word = spell(np.frombuffer(spelling, np.uint8), lengths)
-                n = np.frombuffer(counts, np.int32).reshape(-1, len(lengths)).any(axis=0)[word].astype(np.int64)
-                grams, n = grams[n > 0], n[n > 0]
-                for d in range(depth, -1, -1):
-                    grams, at = np.unique(grams & mask(d + 1), return_inverse=True)
-                    n = np.bincount(at, n, len(grams)).astype(np.int64)
-                    yield pd.DataFrame({"depth": d, "gram": grams.view(np.int64), "n": n})
+                lengths = unsqueeze(lengths)
+                grams, word = spell(unsqueeze(spelling).astype(np.uint8), lengths)
+                known = unsqueeze(counts).reshape(-1, len(lengths)).any(axis=0)
+                grams, n = np.unique(grams[known[word]] & mask(depth + 1), return_counts=True)
+                yield pd.DataFrame({"gram": grams.view(np.int64), "n": n})
 
-    counted = blocks.select("spelling", "lengths", "counts").mapInPandas(run, "depth int, gram long, n long")
-    return counted.groupBy("depth", "gram").agg(F.sum("n").alias("n"))
+    longest = blocks.select("spelling", "lengths", "counts").mapInPandas(run, "gram long, n long")
+    longest = longest.groupBy("gram").agg(F.sum("n").alias("n"))
+    # Shorter contexts are those of the longest ones without their first bytes.
+    shorter = F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), F.lit((1 << 8 * (d + 1)) - 1).alias("mask")) for d in range(depth + 1))))
+    cut = longest.select(shorter.alias("cut"), "gram", "n")
+    return cut.groupBy("cut.depth", F.col("gram").bitwiseAND(F.col("cut.mask")).alias("gram")).agg(F.sum("n").alias("n"))
 
 
 def learn_tree(blocks: DataFrame, depth: int = DEPTH, resolution: int = RESOLUTION) -> ContextTree:
@@ -284,9 +290,11 @@ def corpus_counts(blocks: DataFrame, n_components: int, n_parts: int) -> DataFra
 
     def deal(batches):
         for rows in batches:
-            for block, hashes, counts in zip(rows["block"], rows["hashes"], rows["counts"], strict=True):
-                hashes = np.frombuffer(hashes, np.uint64)
-                counts = np.frombuffer(counts, np.int32).reshape(n_components, -1)
+            for block, spelling, lengths, counts in rows.itertuples(index=False):
+                lengths = unsqueeze(lengths)
+                letters = np.append(unsqueeze(spelling).astype(np.uint8), np.zeros(8, np.uint8))
+                hashes = word_hashes(letters, np.cumsum(lengths) - lengths, lengths)
+                counts = unsqueeze(counts).reshape(n_components, -1)
                 part = ((hashes >> np.uint64(20)) % np.uint64(n_parts)).astype(int)
                 order = np.argsort(part, kind="stable")
                 edges = np.searchsorted(part[order], np.arange(n_parts + 1))
@@ -296,28 +304,28 @@ def corpus_counts(blocks: DataFrame, n_components: int, n_parts: int) -> DataFra
                     {
                         "block": block,
                         "part": there,
-                        "at": [parts[p].astype(np.int32).tobytes() for p in there],
+                        "at": [squeeze(np.diff(parts[p], prepend=0)) for p in there],
                         "hashes": [hashes[parts[p]].tobytes() for p in there],
-                        "counts": [counts[:, parts[p]].T.tobytes() for p in there],
+                        "counts": [squeeze(counts[:, parts[p]]) for p in there],
                     }
                 )
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint64)
-        counts = np.frombuffer(b"".join(rows["counts"]), np.int32).reshape(-1, n_components)
+        counts = np.concatenate([unsqueeze(c).reshape(n_components, -1).T for c in rows["counts"]])
         words, at = np.unique(hashes, return_inverse=True)
         total = np.stack([np.bincount(at, c, len(words)) for c in counts.T], axis=1).astype(np.int64)
         edges = np.cumsum(rows["hashes"].str.len().to_numpy() // 8)[:-1]
         first = np.arange(len(rows)) == 0
         known, tokens = (total > 0).sum(axis=0).tolist(), total.sum(axis=0).tolist()
         return rows[["block", "part", "at"]].assign(
-            counts=[c.tobytes() for c in np.split(total[at], edges)],
+            counts=[squeeze(c.T) for c in np.split(total[at], edges)],
             n_words=np.where(first, total.any(axis=1).sum(), 0),
             words=[known if f else None for f in first],
             tokens=[tokens if f else None for f in first],
         )
 
-    dealt = blocks.select("block", "hashes", "counts").mapInPandas(
+    dealt = blocks.select("block", "spelling", "lengths", "counts").mapInPandas(
         deal, "block string, part int, at binary, hashes binary, counts binary"
     )
     return dealt.groupBy("part").applyInPandas(
@@ -379,15 +387,15 @@ def score_texts(
 
     def score(block: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
-        spelling, lengths = np.frombuffer(row["spelling"], np.uint8), np.frombuffer(row["lengths"], np.int64)
+        spelling, lengths = unsqueeze(row["spelling"]).astype(np.uint8), unsqueeze(row["lengths"])
         seen = np.zeros((len(lengths), n_components), np.int64)
         for at, n in zip(parts["at"], parts["counts"], strict=True):
-            seen[np.frombuffer(at, np.int32)] = np.frombuffer(n, np.int64).reshape(-1, n_components)
+            seen[np.cumsum(unsqueeze(at))] = unsqueeze(n).reshape(n_components, -1).T
         grams, word = spell(spelling, lengths)
         grams, at = np.unique(grams & mask(DEPTH + 1), return_inverse=True)
         spelled = 10 ** np.bincount(word, tree.value.log10(grams)[at], len(lengths)).clip(min=-290)
         total = seen.sum(axis=1)
-        tokens = np.frombuffer(row["tokens"], np.int32)
+        tokens = unsqueeze(row["tokens"])
         n_tokens = np.asarray(row["n_tokens"], np.int64)
         first = np.cumsum(n_tokens) - n_tokens
         by_component = np.empty((len(first), n_components))
@@ -414,7 +422,7 @@ def score_texts(
             }
         )
 
-    scored = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(
+    scored = blocks.drop("counts").groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(
         score,
         "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double, bits_per_byte double",
