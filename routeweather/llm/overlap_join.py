@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeweather.llm.components import connected_components
-from routeweather.llm.corpus import SLICE_ROWS, WORD_SEPARATORS, read_table
+from routeweather.llm.corpus import WORD_SEPARATORS, read_table, slices
 from routeweather.llm.word_arrays import mix, spread, text_bytes, word_hashes, word_spans
 from routeweather.workspace import fresh_dir
 
@@ -90,28 +90,26 @@ def signatures(docs: DataFrame, words: int, threshold: float, id_col: str, text_
     chosen = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
 
     def run(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                rows = batch.slice(start, SLICE_ROWS)
-                values, bounds = shingle_sets(rows.column(1), words)
-                sizes = np.diff(bounds)
-                some = sizes > 0
-                sums = np.zeros((2, len(sizes)), np.uint64)
-                if some.any():
-                    for row, salt in zip(sums, (np.uint64(0), _SECOND), strict=True):
-                        row[some] = np.add.reduceat(mix(values ^ salt), bounds[:-1][some])
-                keys = band_keys(values, bounds, bands)
-                edges = np.concatenate([[0], np.cumsum(some * bands)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        rows.column(0),
-                        pa.array(sizes.astype(np.int64)),
-                        pa.array(sums[0].view(np.int64)),
-                        pa.array(sums[1].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(edges), pa.array(keys.ravel().view(np.int64))),
-                    ],
-                    names=["id", "n_shingles", "set_a", "set_b", "bands"],
-                )
+        for rows in slices(batches):
+            values, bounds = shingle_sets(rows.column(1), words)
+            sizes = np.diff(bounds)
+            some = sizes > 0
+            sums = np.zeros((2, len(sizes)), np.uint64)
+            if some.any():
+                for row, salt in zip(sums, (np.uint64(0), _SECOND), strict=True):
+                    row[some] = np.add.reduceat(mix(values ^ salt), bounds[:-1][some])
+            keys = band_keys(values, bounds, bands)
+            edges = np.concatenate([[0], np.cumsum(some * bands)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows.column(0),
+                    pa.array(sizes.astype(np.int64)),
+                    pa.array(sums[0].view(np.int64)),
+                    pa.array(sums[1].view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(edges), pa.array(keys.ravel().view(np.int64))),
+                ],
+                names=["id", "n_shingles", "set_a", "set_b", "bands"],
+            )
 
     return chosen.mapInArrow(run, "id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
@@ -213,7 +211,8 @@ def similar_texts(
         linked = nodes != least[label]
         return pd.DataFrame({"a": nodes[linked], "b": least[label][linked]})
 
-    links = texts.join(placed, "node").groupBy("cluster", "i", "j").applyInPandas(link, "a long, b long")
+    # Without the hint a small input would be broadcast, and its plan say nothing about a large one.
+    links = texts.join(placed.hint("merge"), "node").groupBy("cluster", "i", "j").applyInPandas(link, "a long, b long")
     classes = sets.join(connected_components(links), "node", "left").select(
         *same_set, F.coalesce("component", "node").alias("component")
     )
@@ -226,7 +225,7 @@ def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     """The documents, all columns as they are, of which each class of similar texts keeps the smallest doc_id."""
     found = similar_texts(docs, words, percent)
     dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
