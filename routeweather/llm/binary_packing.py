@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeweather.llm.boundary_bpe import encoder, vocabulary_path
-from routeweather.llm.corpus import SLICE_ROWS, read_table
+from routeweather.llm.corpus import read_table, slices
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 2
@@ -55,31 +55,29 @@ def pack_documents(
 
     def run(batches):
         bpe, closing = encoder(path), end_id.to_bytes(4, "little")
-        for batch in batches:
-            for first in range(0, batch.num_rows, SLICE_ROWS):
-                rows = batch.slice(first, SLICE_ROWS)
-                ids, bounds = bpe.encode(rows.column(1))
-                at, starts, lengths, pieces, totals = [], [], [], [], []
-                for i, (begin, end) in enumerate(pairwise(bounds.tolist())):
-                    tokens = ids[begin:end].tobytes() + closing
-                    start, total = 0, end - begin + 1
-                    for length in piece_lengths(total, longest):
-                        at.append(i)
-                        starts.append(start)
-                        lengths.append(length)
-                        pieces.append(tokens[4 * start : 4 * (start + length)])
-                        totals.append(total)
-                        start += length
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        rows.column(0).take(pa.array(at, pa.int64())),
-                        pa.array(starts, pa.int64()),
-                        pa.array(lengths, pa.int64()),
-                        pa.array(pieces, pa.binary()),
-                        pa.array(totals, pa.int64()),
-                    ],
-                    names=[id_col, "start", "length", "ids", "doc_tokens"],
-                )
+        for rows in slices(batches):
+            ids, bounds = bpe.encode(rows.column(1))
+            at, starts, lengths, pieces, totals = [], [], [], [], []
+            for i, (begin, end) in enumerate(pairwise(bounds.tolist())):
+                tokens = ids[begin:end].tobytes() + closing
+                start, total = 0, end - begin + 1
+                for length in piece_lengths(total, longest):
+                    at.append(i)
+                    starts.append(start)
+                    lengths.append(length)
+                    pieces.append(tokens[4 * start : 4 * (start + length)])
+                    totals.append(total)
+                    start += length
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows.column(0).take(pa.array(at, pa.int64())),
+                    pa.array(starts, pa.int64()),
+                    pa.array(lengths, pa.int64()),
+                    pa.array(pieces, pa.binary()),
+                    pa.array(totals, pa.int64()),
+                ],
+                names=[id_col, "start", "length", "ids", "doc_tokens"],
+            )
 
     pieces = chosen.mapInArrow(run, schema)
     return pieces.select(

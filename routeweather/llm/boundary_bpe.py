@@ -26,13 +26,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeweather.llm.corpus import SLICE_ROWS, read_table
+from routeweather.llm.corpus import read_table, slices
 from routeweather.llm.word_arrays import HashIndex, spread, text_bytes, word_hashes, word_spans
 
 VOCABULARY = "word_bpe_49k.json"
 # Encoded words, and slots for encoded chunks, that a worker keeps; when full, it starts afresh.
-KEPT_WORDS = 500_000
-KEPT_CHUNKS_BITS = 22
+KEPT_WORDS = 150_000
+KEPT_CHUNKS_BITS = 21
 
 # Latin letters, digits and marks on which the file's normaliser and splitter act as the
 # pattern below does; chunks with any other character go through the library's own steps.
@@ -248,19 +248,17 @@ def encode_documents(
 
     def run(batches):
         bpe = encoder(path)
-        for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                rows = batch.slice(start, SLICE_ROWS)
-                ids, bounds = bpe.encode(rows.column(1))
-                per_text = [ids[a:b] for a, b in pairwise(bounds.tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        rows.column(0),
-                        pa.array([i.tobytes() for i in per_text], pa.binary()),
-                        pa.array(map(bpe.decode, per_text), pa.string()),
-                    ],
-                    names=[id_col, "ids", "decoded"],
-                )
+        for rows in slices(batches):
+            ids, bounds = bpe.encode(rows.column(1))
+            per_text = [ids[a:b] for a, b in pairwise(bounds.tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows.column(0),
+                    pa.array([i.tobytes() for i in per_text], pa.binary()),
+                    pa.array(map(bpe.decode, per_text), pa.string()),
+                ],
+                names=[id_col, "ids", "decoded"],
+            )
 
     return chosen.mapInArrow(run, schema)
 

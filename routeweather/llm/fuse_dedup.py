@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from routeweather.llm.corpus import SLICE_ROWS, read_table
+from routeweather.llm.corpus import read_table, slices
 from routeweather.llm.word_arrays import mix
 from routeweather.workspace import fresh_dir
 
@@ -113,21 +113,19 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     key_type = chosen.schema[0].dataType.simpleString()
 
     def run(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                rows = batch.slice(start, SLICE_ROWS)
-                texts = rows.column(1).to_pylist()
-                digests = [digest(text) for text in texts]
-                keys = np.frombuffer(b"".join(d[:8] for d in digests), "<i8")
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        rows.column(0),
-                        pa.array(digests, pa.binary()),
-                        pa.array([len(text) for text in texts], pa.int64()),
-                        pa.array(keys),
-                    ],
-                    names=[id_col, "digest", "n_bytes", "key"],
-                )
+        for rows in slices(batches):
+            texts = rows.column(1).to_pylist()
+            digests = [digest(text) for text in texts]
+            keys = np.frombuffer(b"".join(d[:8] for d in digests), "<i8")
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows.column(0),
+                    pa.array(digests, pa.binary()),
+                    pa.array([len(text) for text in texts], pa.int64()),
+                    pa.array(keys),
+                ],
+                names=[id_col, "digest", "n_bytes", "key"],
+            )
 
     return chosen.mapInArrow(run, f"`{id_col}` {key_type}, digest binary, n_bytes long, key long")
 

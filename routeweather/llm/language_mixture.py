@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeweather.llm.corpus import SLICE_ROWS, fold, read_table
+from routeweather.llm.corpus import fold, read_table, slices
 from routeweather.llm.word_arrays import text_bytes
 
 UNDETERMINED = "und"
@@ -43,17 +43,15 @@ def gram_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text")
 
     def run(batches):
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                rows = batch.slice(start, SLICE_ROWS)
-                data, bounds = text_bytes(rows.column(1))
-                grams = trigrams(data)
-                codes = rows.column(0).dictionary_encode()
-                code = np.repeat(codes.indices.to_numpy(), np.diff(bounds))
-                size = 1 << GRAM_BITS
-                counts = np.bincount(code * size + grams, minlength=len(codes.dictionary) * size)
-                for i, lang in enumerate(codes.dictionary.to_pylist()):
-                    totals[lang] = totals.get(lang, 0) + counts[i * size : (i + 1) * size]
+        for rows in slices(batches):
+            data, bounds = text_bytes(rows.column(1))
+            grams = trigrams(data)
+            codes = rows.column(0).dictionary_encode()
+            code = np.repeat(codes.indices.to_numpy(), np.diff(bounds))
+            size = 1 << GRAM_BITS
+            counts = np.bincount(code * size + grams, minlength=len(codes.dictionary) * size)
+            for i, lang in enumerate(codes.dictionary.to_pylist()):
+                totals[lang] = totals.get(lang, 0) + counts[i * size : (i + 1) * size]
         for lang, counts in totals.items():
             seen = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
@@ -138,30 +136,28 @@ def identify_languages(
     mixture_type = pa.map_(pa.string(), pa.float64())
 
     def run(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                rows = batch.slice(start, SLICE_ROWS)
-                n, known = rows.num_rows, has_letter(rows.column(1)) & bool(langs)
-                data, bounds = text_bytes(rows.column(1))
-                owner = np.repeat(np.arange(n), np.diff(bounds))
-                keys, counts = np.unique((owner << GRAM_BITS) | trigrams(data), return_counts=True)
-                doc, gram = keys >> GRAM_BITS, keys & ((1 << GRAM_BITS) - 1)
-                shares = infer_mixtures(model.value, doc, gram, counts, n) if langs else np.zeros((n, 1))
-                top = shares.argmax(axis=1)
-                score = np.where(known, np.clip(shares[np.arange(n), top], 0, 1), 0.0)
-                mixtures = [
-                    [(langs[j], float(row[j])) for j in np.flatnonzero(row)] if ok else []
-                    for ok, row in zip(known, shares, strict=True)
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        rows.column(0),
-                        pa.array([langs[t] if ok else UNDETERMINED for t, ok in zip(top, known, strict=True)], pa.string()),
-                        pa.array(score, pa.float64()),
-                        pa.array(mixtures, mixture_type),
-                    ],
-                    names=[id_col, "lang_pred", "score", "mixture"],
-                )
+        for rows in slices(batches):
+            n, known = rows.num_rows, has_letter(rows.column(1)) & bool(langs)
+            data, bounds = text_bytes(rows.column(1))
+            owner = np.repeat(np.arange(n), np.diff(bounds))
+            keys, counts = np.unique((owner << GRAM_BITS) | trigrams(data), return_counts=True)
+            doc, gram = keys >> GRAM_BITS, keys & ((1 << GRAM_BITS) - 1)
+            shares = infer_mixtures(model.value, doc, gram, counts, n) if langs else np.zeros((n, 1))
+            top = shares.argmax(axis=1)
+            score = np.where(known, np.clip(shares[np.arange(n), top], 0, 1), 0.0)
+            mixtures = [
+                [(langs[j], float(row[j])) for j in np.flatnonzero(row)] if ok else []
+                for ok, row in zip(known, shares, strict=True)
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows.column(0),
+                    pa.array([langs[t] if ok else UNDETERMINED for t, ok in zip(top, known, strict=True)], pa.string()),
+                    pa.array(score, pa.float64()),
+                    pa.array(mixtures, mixture_type),
+                ],
+                names=[id_col, "lang_pred", "score", "mixture"],
+            )
 
     return chosen.mapInArrow(
         run, f"`{id_col}` {key_type}, lang_pred string, score double, mixture map<string,double>"

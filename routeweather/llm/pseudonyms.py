@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from routeweather.llm.corpus import SLICE_ROWS, read_table
+from routeweather.llm.corpus import read_table, slices
 
 # The session setting that names the secret key, and the key used where it is not set.
 KEY_SETTING = "spark.routeweather.pseudonymKey"
@@ -175,13 +175,11 @@ def pseudonymise_documents(docs: DataFrame, key: str, text_col: str = "text") ->
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
     def run(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                rows = batch.slice(start, SLICE_ROWS)
-                done = [(None, []) if t is None else pseudonymise(t, secret) for t in rows.column(at).to_pylist()]
-                columns = [*rows.columns, pa.array([[*map(_named, s)] for _, s in done], span)]
-                columns[at] = pa.array([t for t, _ in done], pa.string())
-                yield pa.RecordBatch.from_arrays(columns, names=[*rows.schema.names, "pseudonyms"])
+        for rows in slices(batches):
+            done = [(None, []) if t is None else pseudonymise(t, secret) for t in rows.column(at).to_pylist()]
+            columns = [*rows.columns, pa.array([[*map(_named, s)] for _, s in done], span)]
+            columns[at] = pa.array([t for t, _ in done], pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names=[*rows.schema.names, "pseudonyms"])
 
     return docs.mapInArrow(run, schema)
 
