@@ -118,12 +118,17 @@ def _tree(gain: np.ndarray, curve: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _pair_tree(gain: np.ndarray, curve: np.ndarray) -> tuple[float, np.ndarray]:
-    """A tree that cuts the first measure once and then, on each side, the second; and its improvement."""
-    _, cut = _halves(gain.sum(axis=1), curve.sum(axis=1))
-    steps = np.empty_like(gain)
-    for side in (slice(None, cut), slice(cut, None)):
-        steps[side] = _tree(gain[side].sum(axis=0), curve[side].sum(axis=0), 1)
-    return float((steps * gain).sum()), steps
+    """A tree that cuts the first measure once and then, on each side, the second; and its improvement.
+
+    All first cuts are tried, as two measures may only tell something together.
+    """
+    best = -1.0, np.zeros_like(gain)
+    for cut in range(1, len(gain)):
+        steps = np.empty_like(gain)
+        for side in (slice(None, cut), slice(cut, None)):
+            steps[side] = _tree(gain[side].sum(axis=0), curve[side].sum(axis=0), 1)
+        best = max(best, (float((steps * gain).sum()), steps), key=lambda found: found[0])
+    return best
 
 
 @dataclass

@@ -173,7 +173,7 @@ def nearest(
 
     def compare(queries: pd.DataFrame, leaf: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(leaf):
-            return pd.DataFrame({"query": [], "ids": [], "scores": []})
+            return pd.DataFrame({"query": [], "ids": [], "scores": []}, dtype=object)
         leaf = leaf.sort_values("id")
         ids, vectors = leaf["id"].to_numpy(), np.stack(leaf["vector"])
         found = []

@@ -86,7 +86,7 @@ def telling_words(sample: DataFrame, max_words: int = MAX_WORDS) -> np.ndarray:
 
 def fit_logistic(
     row: np.ndarray, feature: np.ndarray, label: np.ndarray, pairs: np.ndarray, n_features: int,
-    fairness: float = 10.0, ridge: float = 2.0, steps: int = 400,
+    fairness: float = 10.0, ridge: float = 1.0, steps: int = 400,
 ) -> np.ndarray:
     """Weights and, last, the intercept of the penalised logistic model.
 
