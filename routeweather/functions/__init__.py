@@ -22,7 +22,6 @@ from routeweather.functions.dates import (
 from routeweather.functions.numbers import (
     array_element,
     parse_measure,
-    parse_measure_decimal,
     safe_ratio,
 )
 
@@ -38,7 +37,6 @@ __all__ = [
     "observation_calendar",
     "parse_date",
     "parse_measure",
-    "parse_measure_decimal",
     "safe_ratio",
     "station_codes",
     "weekday_index",

@@ -11,8 +11,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An identifier of type exactly 3: the id is the text before the single space.
-EXACT_FAA_PATTERN = r"^[^ ]+ 3$"
 # The loose rule: a word of ASCII letters, digits or underscores followed by
 # white space and the character 3, anywhere in the joined identifier text.
 LOOSE_FAA_PATTERN = r"([A-Za-z0-9_]+)(?=\s+3)"
@@ -44,7 +42,7 @@ def extract_faa(sids: Column, type_code: str = "3") -> Column:
 
 def exact_code_count(sids: Column, type_code: str = "3") -> Column:
     """Number of identifiers whose type is exactly `type_code`."""
-    return F.coalesce(F.size(_exact_ids(sids, type_code)), F.lit(0))
+    return F.coalesce(F.array_size(_exact_ids(sids, type_code)), F.lit(0))
 
 
 def station_codes(sids: Column, type_code: str = "3") -> Column:

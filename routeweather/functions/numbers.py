@@ -25,11 +25,6 @@ def parse_measure(raw: Column) -> Column:
     return F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast("double"))
 
 
-def parse_measure_decimal(raw: Column) -> Column:
-    """A measurement string as an exact decimal when it is a plain decimal."""
-    return F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast(MEASURE_DECIMAL))
-
-
 def array_element(arr: Column, index: int) -> Column:
     """Element `index` (from 0) of an array; NULL when out of range."""
     return F.get(arr, index)

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_airport_distinct_flights(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_airport_distinct_flights(clean: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Estimated distinct (carrier, flight number) per origin and month.
 
-    HyperLogLog++ sketches with relative standard deviation `rsd`; rows
+    HyperLogLog sketches of 2**`log_buckets` buckets, which list the values
+    themselves, and so count them exactly, as long as they are few.  Rows
     without a flight number are left out.
     """
     flights = clean.where(F.col("op_carrier_fl_num").isNotNull())
+    number = F.col("op_carrier_fl_num").cast("string")
+    flight = F.concat(F.coalesce("op_carrier", F.lit("")), F.lit(" "), number)
     return flights.groupBy(
         "origin", F.year("fl_date").alias("year"), F.month("fl_date").alias("month")
     ).agg(
-        F.approx_count_distinct(F.struct("op_carrier", "op_carrier_fl_num"), rsd)
+        F.hll_sketch_estimate(F.hll_sketch_agg(flight, F.lit(log_buckets)))
         .cast("double")
         .alias("est_flights")
     )

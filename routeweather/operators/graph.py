@@ -26,12 +26,12 @@ def route_vertices(clean: DataFrame) -> DataFrame:
     return clean.select(F.explode(F.array("origin", "dest")).alias("faa")).distinct()
 
 
-def connected_components(clean: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(clean: DataFrame) -> DataFrame:
     """faa, component (smallest code of its component), size.
 
     Minimum-label propagation over undirected edges: each round every
     vertex takes the smallest label among itself and its neighbours, until
-    no label changes.  Rounds are bounded by the network's diameter.
+    no label changes.  That takes as many rounds as the network's diameter.
     """
     spark = clean.sparkSession
     ensure_checkpoint_dir(spark)
@@ -39,7 +39,8 @@ def connected_components(clean: DataFrame, max_rounds: int = 100) -> DataFrame:
     edges = directed.union(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     edges = edges.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = route_vertices(clean).select("faa", F.col("faa").alias("component")).checkpoint()
-    for _ in range(max_rounds):
+    unchanged = False
+    while not unchanged:
         offered = edges.join(labels, edges["src"] == labels["faa"]).select(
             F.col("dst").alias("faa"), F.col("component")
         )
@@ -52,8 +53,6 @@ def connected_components(clean: DataFrame, max_rounds: int = 100) -> DataFrame:
             .isEmpty()
         )
         labels = updated
-        if unchanged:
-            break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("faa", "component", "size")
 
@@ -71,7 +70,8 @@ def hub_rank(
     rank(u) * w(u,v) / W(u) + sum over u with W(u) = 0 of rank(u) / N).
     The mass of airports without departures is spread evenly; it enters each
     round as a scalar subquery, so no row is paired with all vertices.  Runs
-    until the L1 change of a round is below `tol`.
+    until the L1 change of a round is below `tol`, and fails if `max_rounds`
+    are not enough for that.
     """
     spark = clean.sparkSession
     ensure_checkpoint_dir(spark)
@@ -125,4 +125,6 @@ def hub_rank(
         ranks = new
         if done:
             break
+    else:
+        raise RuntimeError(f"the ranks still changed by more than {tol} after {max_rounds} rounds")
     return ranks.join(degrees, "faa").select("faa", "rank", "out_flights", "in_flights")

@@ -8,6 +8,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routeweather.functions.numbers import safe_ratio
+
 
 def cancellation_training_rows(clean: DataFrame, precip: DataFrame) -> DataFrame:
     """Flights with precipitation at both ends: pcpn_dep, pcpn_arr, label."""
@@ -58,8 +60,8 @@ def airport_profiles(fact: DataFrame) -> tuple[DataFrame, list[str]]:
     seasons = ["winter", "spring", "summer", "autumn"]
     profile = fact.groupBy("origin").agg(
         *[F.avg(F.when(season == s, F.col("pcpn_dep"))).alias(f"pcpn_{s}") for s in seasons],
-        (F.sum("sum_delays_arrival") / F.sum("qty_flights")).alias("delay_per_flight"),
-        (F.sum("sum_cancelled") / F.sum("qty_flights")).alias("cancel_rate"),
+        safe_ratio(F.sum("sum_delays_arrival"), F.sum("qty_flights")).alias("delay_per_flight"),
+        safe_ratio(F.sum("sum_cancelled"), F.sum("qty_flights")).alias("cancel_rate"),
         F.sum("qty_flights").alias("flights"),
     )
     cols = [f"pcpn_{s}" for s in seasons] + ["delay_per_flight", "cancel_rate"]

@@ -68,7 +68,7 @@ def response_stations(responses: DataFrame) -> DataFrame:
         F.col("station_pos").alias("position"),
         F.struct("meta").alias("m"),
         join_identifiers(F.col("meta.sids")).alias("sids_text"),
-        F.coalesce(F.size("series"), F.lit(0)).alias("n_days"),
+        F.coalesce(F.array_size("series"), F.lit(0)).alias("n_days"),
     )
     flat = flatten_structs(entries)
     return flat.select(
@@ -217,12 +217,13 @@ def response_coverage(responses: DataFrame) -> DataFrame:
     """
     parsed = parse_bodies(responses)
     ok = F.col("status") == STATUS_OK
+    none = F.array().cast("array<string>")
     present = F.flatten(
-        F.transform(F.col("parsed.data"), lambda st: station_codes(st.getField("meta").getField("sids")))
+        F.transform(F.col("parsed.data"), lambda st: F.coalesce(station_codes(st.getField("meta").getField("sids")), none))
     )
     requested = F.split(F.col("request_sids"), ",")
     missing = F.array_join(
-        F.array_sort(F.array_except(requested, F.coalesce(present, F.array().cast("array<string>")))),
+        F.array_sort(F.array_except(requested, F.coalesce(present, none))),
         ",",
     )
     per = parsed.select(

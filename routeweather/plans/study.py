@@ -14,7 +14,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from routeweather.operators import cleaning, star, weather
-from routeweather.operators.joins import checked_broadcast
 from routeweather.sources import tables
 
 # Default study period, both days inclusive.
@@ -71,11 +70,6 @@ class Study:
     def precip(self) -> DataFrame:
         return weather.airport_day_precip(self.observations)
 
-    @cached_property
-    def precip_for_join(self) -> DataFrame:
-        """Airport-day precipitation, broadcast when its measured size allows."""
-        return checked_broadcast(self.precip)
-
     @cached_property
     def codes(self) -> DataFrame:
         return star.airport_codes(self.in_range)
@@ -88,7 +82,7 @@ class Study:
         key = ("fact", arrival_key)
         if key not in self._cache:
             self._cache[key] = star.route_weather_fact(
-                self.route_days, self.precip_for_join, arrival_key=arrival_key
+                self.route_days, self.precip, arrival_key=arrival_key
             )
         return self._cache[key]
 

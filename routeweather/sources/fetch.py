@@ -12,8 +12,10 @@ from __future__ import annotations
 import datetime as dt
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from http.client import HTTPException
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +35,6 @@ FETCHED = T.StructType(
         T.StructField("fetched_at", T.TimestampType()),
         T.StructField("http_status", T.IntegerType()),
         T.StructField("body", T.StringType()),
-        T.StructField("attempts", T.IntegerType()),
     ]
 )
 
@@ -43,22 +44,24 @@ def http_fetcher(timeout: float = 60.0, retries: int = 3, backoff: float = 2.0)
 
     It returns (status, body decoded as UTF-8); a call that never answers
     gives (None, None).  Server errors are retried; their last body is kept
-    so that it can be quarantined.
+    so that it can be quarantined.  Characters that a URL may not hold, like the
+    space of a padded airport code, are percent-encoded for the call only.
     """
 
     def fetch(url: str) -> tuple[int | None, str | None]:
         status: int | None = None
         body: str | None = None
+        url = urllib.parse.quote(url, safe="%:/?#[]@!$&'()*+,;=~")
         for attempt in range(retries):
             try:
                 with urllib.request.urlopen(url, timeout=timeout) as resp:
                     status = getattr(resp, "status", None) or 200
-                    return status, resp.read().decode("utf-8")
+                    return status, resp.read().decode("utf-8", errors="replace")
             except urllib.error.HTTPError as err:
                 status, body = err.code, err.read().decode("utf-8", errors="replace")
                 if err.code < 500:
                     return status, body
-            except (urllib.error.URLError, TimeoutError, OSError):
+            except (OSError, HTTPException, ValueError):
                 status, body = None, None
             time.sleep(backoff * (attempt + 1))
         return status, body
@@ -75,8 +78,7 @@ def fetch_responses(
     """Fetch each request (columns sids, sdate, edate, url) on the executors.
 
     `partitions` caps how many requests run at once against the service.
-    Output: request_sids, sdate, edate, url, fetched_at, http_status, body,
-    attempts.
+    Output: request_sids, sdate, edate, url, fetched_at, http_status, body.
     """
     fetch = fetcher or http_fetcher()
 
@@ -94,12 +96,10 @@ def fetch_responses(
                         "fetched_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc)).tz_localize(None),
                         "http_status": status,
                         "body": body,
-                        "attempts": 1,
                     }
                 )
             frame = pd.DataFrame(out, columns=[f.name for f in FETCHED.fields])
             frame["http_status"] = frame["http_status"].astype("Int32")
-            frame["attempts"] = frame["attempts"].astype("int32")
             yield frame
 
     todo = requests.select("sids", "sdate", "edate", "url")

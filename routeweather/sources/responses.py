@@ -21,7 +21,7 @@ STATUS_MISSING = "missing"
 
 
 def parse_bodies(responses: DataFrame, body_col: str = "body") -> DataFrame:
-    """Adds `parsed` (the body under the declared nested schema) and `status`.
+    """Adds `parsed` (the body under the declared nested schema), `status` and `n_entries`.
 
     status is 'ok' for a JSON object with a `data` array, 'error' for any
     other JSON object, 'invalid' for text that is not a JSON object (HTML
@@ -30,14 +30,19 @@ def parse_bodies(responses: DataFrame, body_col: str = "body") -> DataFrame:
     """
     body = F.col(body_col)
     parsed = F.from_json(body, schemas.RESPONSE_BODY)
-    keys = F.json_object_keys(body)
+    # A parser stops where the first value ends.  Within brackets, text that
+    # follows it makes the whole invalid or a second element.
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    alone = (F.array_size(values) == 1) & F.regexp_replace(body, r"\s+$", "").endswith("}")
+    value = F.when(alone, F.get(values, F.lit(0)))
+    stations = F.try_variant_get(value, "$.data", "array<variant>")
     status = (
         F.when(body.isNull(), F.lit(STATUS_MISSING))
-        .when(keys.isNull(), F.lit(STATUS_INVALID))
-        .when(F.col("parsed.data").isNotNull(), F.lit(STATUS_OK))
+        .when(F.try_variant_get(value, "$", "map<string,variant>").isNull(), F.lit(STATUS_INVALID))
+        .when(stations.isNotNull(), F.lit(STATUS_OK))
         .otherwise(F.lit(STATUS_ERROR))
     )
-    return responses.withColumn("parsed", parsed).withColumn("status", status)
+    return responses.withColumns({"parsed": parsed, "status": status, "n_entries": F.array_size(stations)})
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         "response_id",
         "http_status",
         "status",
-        F.when(ok, F.size("parsed.data")).alias("n_stations"),
+        F.when(ok, F.col("n_entries")).alias("n_stations"),
         F.when(F.col("status") == STATUS_ERROR, F.col("parsed.error")).alias("message"),
     )
 
@@ -70,8 +75,3 @@ def quarantine_responses(parsed: DataFrame) -> DataFrame:
         F.col("parsed.error").alias("message"),
         "body",
     )
-
-
-def good_bodies(parsed: DataFrame) -> DataFrame:
-    """Usable responses only."""
-    return parsed.where(F.col("status") == STATUS_OK)
