@@ -40,12 +40,12 @@ def precip_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precip_band_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
-    return analysis.precip_band_cancellation_rate(study.clean, study.precip_for_join)
+    return analysis.precip_band_cancellation_rate(study.clean, study.precip)
 
 
 def carrier_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
-    return analysis.carrier_weather_sensitivity(study.clean, study.precip_for_join)
+    return analysis.carrier_weather_sensitivity(study.clean, study.precip)
 
 
 def airport_wet_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def route_delay_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_day_traffic_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
-    return analysis.airport_day_traffic_weather(study.clean, study.precip_for_join)
+    return analysis.airport_day_traffic_weather(study.clean, study.precip)
 
 
 def approx_airport_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str, model_dir: str |
     scoring new flights; the job returns its terms.
     """
     study = Study(spark, data_dir)
-    training = models.cancellation_training_rows(study.clean, study.precip_for_join).persist()
+    training = models.cancellation_training_rows(study.clean, study.precip).persist()
     n = training.count()
     model = models.fit_cancellation_model(training)
     model.write().overwrite().save(model_dir or fresh_dir(spark, "cancellation_model"))

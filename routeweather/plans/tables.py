@@ -49,4 +49,4 @@ def route_weather_fact_all_routes(spark: SparkSession, data_dir: str) -> DataFra
     airport-day has a weather row (NULL otherwise): the fact without the
     silent loss of route-days at airports that have no station."""
     study = Study(spark, data_dir)
-    return star.route_weather_fact(study.route_days, study.precip_for_join, how="left")
+    return star.route_weather_fact(study.route_days, study.precip, how="left")
