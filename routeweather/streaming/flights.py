@@ -7,21 +7,23 @@ flight month.  Later rows are dropped and reported per landed file.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from routeweather import schemas
-from routeweather.functions.dates import month_close, parse_date
-from routeweather.functions.numbers import safe_ratio
+from routeweather.functions.dates import month_close
+from routeweather.operators import cleaning, star
 from routeweather.plans.study import STUDY_END, STUDY_START
-from routeweather.streaming.closing import close_on_deadline, combine_partials, total
+from routeweather.sinks.parquet import write_partitioned
+from routeweather.streaming.months import emit_closed_months, store_by_month
 
 CLOSE_AFTER_DAYS = 45
-# Landing time may run this far behind within the stream before rows count
-# as late for de-duplication state.
-DEDUP_DELAY = "1 day"
+# Folder levels of the de-duplicated table.
+PARTITIONS = [T.StructField("batch", T.LongType()), T.StructField("landed_day", T.DateType())]
 
 
 def read_landing(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -41,134 +43,33 @@ def with_close(df: DataFrame, grace_days: int = CLOSE_AFTER_DAYS) -> DataFrame:
     )
 
 
-def dedup_stream(stream: DataFrame) -> DataFrame:
-    """Exact repeats dropped (all columns, NULL equal to NULL).
-
-    Repeats carry the same landing time, so state can be released once the
-    watermark on loaded_at has passed it.
-    """
-    return stream.withWatermark("loaded_at", DEDUP_DELAY).dropDuplicates(schemas.FLIGHT_COLUMNS)
-
-
-def counting_rows(stream: DataFrame, start=STUDY_START, end=STUDY_END, grace_days: int = CLOSE_AFTER_DAYS) -> DataFrame:
+def counting_rows(rows: DataFrame, start=STUDY_START, end=STUDY_END, grace_days: int = CLOSE_AFTER_DAYS) -> DataFrame:
     """Rows that count: landed before their month closed, in [start, end],
-    with date, origin and destination set, exact repeats removed.
-
-    The watermark is set on the landing time of every landed row, before
-    any filter, so the clock keeps moving while only late rows arrive.
-    """
-    rows = with_close(stream.withWatermark("loaded_at", DEDUP_DELAY), grace_days).where(~F.col("late"))
-    rows = rows.where(F.col("fl_date").between(parse_date(start), parse_date(end)))
-    rows = rows.dropna(subset=["fl_date", "origin", "dest"]).drop("late")
-    return rows.dropDuplicates(schemas.FLIGHT_COLUMNS)
-
-
-ROUTE_DAY_VALUES = [
-    "arr_delay", "weather_delay", "crs_elapsed_time", "actual_elapsed_time", "cancelled",
-    "diverted", "has_fl_num", "late30", "overrun", "weather_cancel",
-]
-WINDOW_VALUES = ["departure", "cancelled", "dep_delay"]
-
-
-def route_day_partials(counting: DataFrame, salt_buckets: int = 8) -> DataFrame:
-    """Salted partial route-day totals, each emitted once after its month closes."""
-    quotient = safe_ratio(F.col("actual_elapsed_time"), F.col("crs_elapsed_time"))
-    prepared = counting.select(
-        "origin", "month_close", "fl_date", "dest", "loaded_at",
-        F.unix_millis("month_close").alias("deadline_ms"),
-        "arr_delay", "weather_delay", "crs_elapsed_time", "actual_elapsed_time",
-        "cancelled", "diverted",
-        F.when(F.col("op_carrier_fl_num").isNotNull(), 1.0).alias("has_fl_num"),
-        F.when(F.col("arr_delay") > 30, 1.0).alias("late30"),
-        F.when(quotient > 1.15, 1.0).alias("overrun"),
-        F.when(F.col("cancellation_code") == "B", 1.0).alias("weather_cancel"),
-    )
-    return close_on_deadline(
-        prepared, ["month_close"], ["fl_date", "origin", "dest"], "deadline_ms", ROUTE_DAY_VALUES,
-        salt_buckets=salt_buckets,
-    )
-
+    with date, origin and destination set.  Repeats are still in."""
+    in_time = with_close(rows, grace_days).where(~F.col("late")).drop("late", "month_close")
+    return cleaning.drop_null_keys(cleaning.filter_date_range(in_time, "fl_date", start, end))
 
-def finish_route_days(partials: DataFrame) -> DataFrame:
-    """Route-day measures from one micro-batch of closed partial totals."""
-    closed = combine_partials(partials, ["fl_date", "origin", "dest"], ROUTE_DAY_VALUES)
-    sched = total("crs_elapsed_time_sum", "crs_elapsed_time_n")
-    actual = total("actual_elapsed_time_sum", "actual_elapsed_time_n")
-    return closed.select(
-        "fl_date", "origin", "dest",
-        total("arr_delay_sum", "arr_delay_n").alias("sum_delays_arrival"),
-        total("weather_delay_sum", "weather_delay_n").alias("sum_delays_weather"),
-        F.col("has_fl_num_n").alias("qty_flights"),
-        sched.alias("scheduled_el_time"),
-        actual.alias("actual_el_time"),
-        safe_ratio(actual, sched).alias("actual_vs_sch_time"),
-        total("cancelled_sum", "cancelled_n").alias("sum_cancelled"),
-        total("diverted_sum", "diverted_n").alias("sum_diverted"),
-        F.col("late30_n").alias("delays_above_30"),
-        F.col("overrun_n").alias("delays_above_15perc"),
-        F.col("weather_cancel_n").alias("count_weather_canc"),
-    )
 
+def with_window_start(rows: DataFrame) -> DataFrame:
+    """Adds window_start, the full hour of the scheduled departure.
 
-def departure_window_partials(counting: DataFrame, salt_buckets: int = 8) -> DataFrame:
-    """Salted partial totals per origin and scheduled-departure hour."""
+    The scheduled departure is the flight day plus crs_dep_time read as hhmm,
+    on the local clock without a zone.  Rows without one drop.
+    """
     hour = F.floor(F.col("crs_dep_time") / 100).cast("int")
-    prepared = counting.select(
-        "origin", "month_close", "fl_date", hour.alias("hour"), "loaded_at",
-        F.unix_millis("month_close").alias("deadline_ms"),
-        F.lit(1.0).alias("departure"), "cancelled", "dep_delay",
-    )
-    return close_on_deadline(
-        prepared, ["month_close"], ["origin", "fl_date", "hour"], "deadline_ms", WINDOW_VALUES,
-        salt_buckets=salt_buckets,
-    )
-
+    start = F.to_timestamp_ntz(F.col("fl_date").cast("string")) + F.make_interval(hours=hour)
+    return rows.withColumn("window_start", start).dropna(subset=["window_start"])
 
-def finish_departure_windows(partials: DataFrame) -> DataFrame:
-    """Per origin and 1-hour window starting on the hour: departures,
-    cancellations and mean departure delay.
 
-    The scheduled departure is the flight day plus crs_dep_time read as
-    hhmm, on the local clock without a zone.
-    """
-    closed = combine_partials(partials, ["origin", "fl_date", "hour"], WINDOW_VALUES)
-    start = F.to_timestamp_ntz(F.col("fl_date").cast("string")) + F.make_interval(hours=F.col("hour"))
-    return closed.select(
-        "origin",
-        start.alias("window_start"),
-        F.col("departure_n").alias("departures"),
-        total("cancelled_sum", "cancelled_n").alias("cancelled"),
-        F.when(F.col("dep_delay_n") > 0, F.col("dep_delay_sum") / F.col("dep_delay_n")).alias("avg_dep_delay"),
+def departure_windows(rows: DataFrame) -> DataFrame:
+    """Departures, cancellations and mean departure delay per origin and hour."""
+    return rows.groupBy("origin", "window_start").agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.sum("cancelled").alias("cancelled"),
+        F.avg("dep_delay").alias("avg_dep_delay"),
     )
 
 
-def run_batches_to_folder(partials: DataFrame, finish, path: str, checkpoint: str) -> StreamingQuery:
-    """Run a stream of closed partials over everything available; each
-    micro-batch is finished and written to its own folder <path>/batch=<id>.
-
-    A replayed batch overwrites its own folder, so restarts from the
-    checkpoint never emit a batch twice.
-    """
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    query = (
-        partials.writeStream.outputMode("append")
-        .foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
-
-
-def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The rows written by `run_batches_to_folder`."""
-    return spark.read.parquet(path).select(*columns)
-
-
 def late_rows_by_file(stream: DataFrame, grace_days: int = CLOSE_AFTER_DAYS) -> DataFrame:
     """Per landed file: rows, rows landed after their month closed, first and
     last landing time.  Rows without a flight date are never late."""
@@ -181,24 +82,6 @@ def late_rows_by_file(stream: DataFrame, grace_days: int = CLOSE_AFTER_DAYS) ->
     )
 
 
-def run_to_sink(df: DataFrame, path: str, checkpoint: str, *, mode: str = "append") -> StreamingQuery:
-    """Run a stream over everything available into Parquet at `path`.
-
-    The checkpoint records committed batches, so a restart resumes after the
-    last commit and the file sink never emits a batch twice.
-    """
-    query = (
-        df.writeStream.format("parquet")
-        .outputMode(mode)
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
-
-
 def run_replacing(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Run a complete-mode aggregation, replacing `path` with each batch's
     full result."""
@@ -217,29 +100,50 @@ def run_replacing(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def dedup_to_sink(
-    spark: SparkSession, landing: str, path: str, checkpoint: str, files_per_batch: int = 1
-) -> StreamingQuery:
-    """De-duplicated landing stream written to a flight table."""
-    return run_to_sink(dedup_stream(read_landing(spark, landing, files_per_batch)), path, checkpoint)
+def dedup_to_table(spark: SparkSession, landing: str, path: str, checkpoint: str, files_per_batch: int = 1) -> None:
+    """Write each distinct landed row once, whatever the order in which rows land.
 
+    Equal rows have the same landing day, so a batch is compared only with the
+    stored rows of its own landing days.  Each batch has its own folder, which a
+    repeated batch overwrites.
+    """
 
-def route_days_to_sink(
-    spark: SparkSession, landing: str, path: str, checkpoint: str, late_path: str, late_checkpoint: str,
-    files_per_batch: int = 1, salt_buckets: int = 8,
-) -> None:
-    """Route-day measures and the per-file late-row side output."""
-    partials = route_day_partials(counting_rows(read_landing(spark, landing, files_per_batch)), salt_buckets)
-    run_batches_to_folder(partials, finish_route_days, path, checkpoint)
-    run_replacing(late_rows_by_file(read_landing(spark, landing, files_per_batch)), late_path, late_checkpoint)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(F.to_date("loaded_at"), F.lit("1970-01-01").cast("date"))
+        new = batch.distinct().withColumn("landed_day", day)
+        if batch_id > 0:
+            schema = T.StructType([*schemas.FLIGHT_RECORDS.fields, *PARTITIONS])
+            stored = spark.read.schema(schema).parquet(path)
+            same_days = stored.where(F.col("batch") < batch_id).join(
+                new.select("landed_day").distinct(), "landed_day", "left_semi"
+            )
+            new = new.subtract(same_days.select(*new.columns))
+        write_partitioned(new, f"{path}/batch={batch_id}", ["landed_day"])
+
+    query = (
+        read_landing(spark, landing, files_per_batch).writeStream.foreachBatch(each)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
 
 
-def windows_to_sink(
-    spark: SparkSession, landing: str, path: str, checkpoint: str, files_per_batch: int = 1,
-    salt_buckets: int = 8,
-) -> StreamingQuery:
-    """Hourly departure windows written batch by batch."""
-    partials = departure_window_partials(counting_rows(read_landing(spark, landing, files_per_batch)), salt_buckets)
-    return run_batches_to_folder(partials, finish_departure_windows, path, checkpoint)
+def route_days_to_table(
+    spark: SparkSession, landing: str, root: str, as_of: dt.datetime | None = None, files_per_batch: int = 1,
+) -> None:
+    """Route-day measures of each month closed by `as_of` (default: now), and late rows per file in <root>/late."""
+    store_by_month(read_landing(spark, landing, files_per_batch), root, "fl_date", counting_rows)
+    emit_closed_months(spark, root, "fl_date", star.route_day_metrics, CLOSE_AFTER_DAYS, as_of)
+    run_replacing(
+        late_rows_by_file(read_landing(spark, landing, files_per_batch)), f"{root}/late", f"{root}/_checkpoint_late"
+    )
 
 
+def windows_to_table(
+    spark: SparkSession, landing: str, root: str, as_of: dt.datetime | None = None, files_per_batch: int = 1,
+) -> None:
+    """Hourly departure windows of each month closed by `as_of` (default: now)."""
+    store_by_month(
+        read_landing(spark, landing, files_per_batch), root, "window_start",
+        lambda batch: with_window_start(counting_rows(batch)),
+    )
+    emit_closed_months(spark, root, "window_start", departure_windows, CLOSE_AFTER_DAYS, as_of)

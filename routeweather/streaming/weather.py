@@ -15,7 +15,7 @@ from routeweather import schemas
 from routeweather.operators import cleaning, star, weather
 from routeweather.plans.maintenance import merge_into_month_partitions
 from routeweather.plans.study import STUDY_END, STUDY_START
-from routeweather.sinks.parquet import write_partitioned
+from routeweather.sinks.parquet import replace_partitions, table_exists, write_partitioned
 from routeweather.sources import responses as bodies
 from routeweather.streaming.flights import read_landing
 from routeweather.workspace import ensure_checkpoint_dir
@@ -31,33 +31,23 @@ def read_responses_stream(spark: SparkSession, folder: str, files_per_batch: int
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        _ = spark.read.parquet(path).schema
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
 def read_observation_table(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.parquet(path)
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in schemas.OBSERVATIONS.fields])
 
 
-def upsert_observations(spark: SparkSession, batch: DataFrame, table: str, quarantine: str) -> list:
+def upsert_observations(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, quarantine: str) -> list:
     """Merge a batch of responses into the observation table; returns the
     months touched.  A stored station-day is replaced only by a row from a
     later fetch (then a larger response_id)."""
     parsed = bodies.parse_bodies(batch)
-    bodies.quarantine_responses(parsed).write.mode("append").parquet(quarantine)
+    bodies.quarantine_responses(parsed).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
     rows = weather.latest_per_station_day(weather._observation_rows(batch, exact=True))
     rows = rows.withColumn("obs_month", F.trunc("date", "month"))
     months = [r[0] for r in rows.select("obs_month").distinct().collect()]
     if not months:
         return []
-    if _exists(spark, table):
+    if table_exists(spark, table):
         stored = spark.read.parquet(table).where(F.col("obs_month").isin(months)).select(*rows.columns)
         rows = weather.latest_per_station_day(stored.unionByName(rows))
     write_partitioned(rows.checkpoint(), table, ["obs_month"], "overwrite", dynamic=True)
@@ -70,8 +60,8 @@ def observations_to_table(
     """Keep the observation table current as responses land."""
     ensure_checkpoint_dir(spark)
 
-    def each(batch: DataFrame, _batch_id: int) -> None:
-        upsert_observations(spark, batch, table, quarantine)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        upsert_observations(spark, batch, batch_id, table, quarantine)
 
     query = (
         read_responses_stream(spark, landing, files_per_batch).writeStream.foreachBatch(each)
@@ -83,13 +73,13 @@ def observations_to_table(
 def recompute_fact_months(spark: SparkSession, months: list, flights_table: str, obs_table: str, fact_table: str) -> None:
     """Recompute the fact of `months` from the stored latest flights and
     observations and replace those months of the fact table."""
-    if not months or not _exists(spark, flights_table) or not _exists(spark, obs_table):
+    if not months or not table_exists(spark, flights_table) or not table_exists(spark, obs_table):
         return
     flights = spark.read.parquet(flights_table).where(F.col("fl_month").isin(months))
-    obs = read_observation_table(spark, obs_table).where(F.trunc("date", "month").isin(months))
+    obs = spark.read.parquet(obs_table).where(F.col("obs_month").isin(months))
     fact = star.route_weather_fact(star.route_day_metrics(flights), weather.airport_day_precip(obs))
     fact = fact.withColumn("fl_month", F.trunc("fl_date", "month"))
-    write_partitioned(fact, fact_table, ["fl_month"], "overwrite", dynamic=True)
+    replace_partitions(fact, fact_table, "fl_month", months)
 
 
 def corrected_fact_streams(
@@ -105,8 +95,8 @@ def corrected_fact_streams(
     ensure_checkpoint_dir(spark)
     flights_table, obs_table, fact_table = f"{root}/flights_latest", f"{root}/observations", f"{root}/fact"
 
-    def weather_batch(batch: DataFrame, _batch_id: int) -> None:
-        months = upsert_observations(spark, batch, obs_table, f"{root}/quarantine")
+    def weather_batch(batch: DataFrame, batch_id: int) -> None:
+        months = upsert_observations(spark, batch, batch_id, obs_table, f"{root}/quarantine")
         recompute_fact_months(spark, months, flights_table, obs_table, fact_table)
 
     def flight_batch(batch: DataFrame, _batch_id: int) -> None:
@@ -114,7 +104,7 @@ def corrected_fact_streams(
         months = [r[0] for r in clean.select(F.trunc("fl_date", "month")).distinct().collect()]
         if not months:
             return
-        merge_into_month_partitions(spark, flights_table, clean, exists=_exists(spark, flights_table))
+        merge_into_month_partitions(spark, flights_table, clean, exists=table_exists(spark, flights_table))
         recompute_fact_months(spark, months, flights_table, obs_table, fact_table)
 
     for source, each, ckpt in (
