@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from routeweather import schemas
 from routeweather.operators import quality
-from routeweather.plans.study import Study
+from routeweather.plans.study import STUDY_END, STUDY_START, Study
 from routeweather.plans.weather import write_quarantine
 from routeweather.sinks import warehouse
 from routeweather.sinks.csv import read_staged, stage_csv
@@ -61,12 +62,34 @@ def stage_tables(
     return spark.createDataFrame(report, "table string, rows bigint, written boolean")
 
 
-def run_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[str, DataFrame]:
-    """Build the four tables from landed data and stage them under `root`."""
+def run_staging(
+    spark: SparkSession,
+    data_dir: str | None,
+    root: str | None = None,
+    *,
+    start: str | dt.date = STUDY_START,
+    end: str | dt.date = STUDY_END,
+    mode: str = "overwrite",
+    flights: DataFrame | None = None,
+    responses: DataFrame | None = None,
+) -> tuple[str, DataFrame]:
+    """Build the four tables for the days `start` to `end` and stage them under `root`.
+
+    Flights and responses come from the tables of `data_dir` unless given, for
+    example from `scan_csv` and `fetch_and_land`.  Flights are cleaned once and
+    observations built once, and both are released at the end.
+    """
     root = root or fresh_dir(spark, "staging")
-    study = Study(spark, data_dir)
+    study = Study(
+        spark, data_dir, start, end, landed_flights=flights, fetched_responses=responses, share_clean=True
+    )
     write_quarantine(spark, study, f"{root}/_quarantine_responses")
-    report = stage_tables(spark, study.star_tables(), root)
+    study.observations.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = stage_tables(spark, study.star_tables(), root, mode)
+    finally:
+        study.observations.unpersist()
+        study.clean.unpersist()
     return root, report
 
 

@@ -28,10 +28,17 @@ class Study:
     start: str | dt.date = STUDY_START
     end: str | dt.date = STUDY_END
     persist_clean: bool = True
+    # Landed flights and fetched responses, where they are not tables of `data_dir`.
+    landed_flights: DataFrame | None = None
+    fetched_responses: DataFrame | None = None
+    # Build every flight table from the clean rows, for jobs that need them anyway.
+    share_clean: bool = False
     _cache: dict = field(default_factory=dict, repr=False)
 
     @cached_property
     def flight_records(self) -> DataFrame:
+        if self.landed_flights is not None:
+            return self.landed_flights
         return tables.read_flight_records(self.spark, self.data_dir)
 
     @cached_property
@@ -40,6 +47,8 @@ class Study:
 
     @cached_property
     def weather_responses(self) -> DataFrame:
+        if self.fetched_responses is not None:
+            return self.fetched_responses
         return tables.read_weather_responses(self.spark, self.data_dir)
 
     @cached_property
@@ -58,6 +67,8 @@ class Study:
         (distinct values, minimum and maximum): such jobs read only the
         columns they use and skip the full-row de-duplication shuffle.
         """
+        if self.share_clean:
+            return self.clean
         return cleaning.drop_null_keys(
             cleaning.filter_date_range(self.flight_records, "fl_date", self.start, self.end)
         )
