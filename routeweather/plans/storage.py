@@ -76,21 +76,14 @@ def run_staging(
     """Build the four tables for the days `start` to `end` and stage them under `root`.
 
     Flights and responses come from the tables of `data_dir` unless given, for
-    example from `scan_csv` and `fetch_and_land`.  Flights are cleaned once and
-    observations built once, and both are released at the end.
+    example from `scan_csv` and `fetch_and_land`.
     """
     root = root or fresh_dir(spark, "staging")
     study = Study(
-        spark, data_dir, start, end, landed_flights=flights, fetched_responses=responses, share_clean=True
+        spark, data_dir, start, end, landed_flights=flights, fetched_responses=responses
     )
     write_quarantine(spark, study, f"{root}/_quarantine_responses")
-    study.observations.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = stage_tables(spark, study.star_tables(), root, mode)
-    finally:
-        study.observations.unpersist()
-        study.clean.unpersist()
-    return root, report
+    return root, stage_tables(spark, study.star_tables(), root, mode)
 
 
 def stage_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,6 @@ class Study:
     # Landed flights and fetched responses, where they are not tables of `data_dir`.
     landed_flights: DataFrame | None = None
     fetched_responses: DataFrame | None = None
-    # Build every flight table from the clean rows, for jobs that need them anyway.
-    share_clean: bool = False
     _cache: dict = field(default_factory=dict, repr=False)
 
     @cached_property
@@ -67,8 +65,6 @@ class Study:
         (distinct values, minimum and maximum): such jobs read only the
         columns they use and skip the full-row de-duplication shuffle.
         """
-        if self.share_clean:
-            return self.clean
         return cleaning.drop_null_keys(
             cleaning.filter_date_range(self.flight_records, "fl_date", self.start, self.end)
         )
