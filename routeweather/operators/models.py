@@ -12,7 +12,7 @@ from routeweather.functions.numbers import safe_ratio
 
 
 def cancellation_training_rows(clean: DataFrame, precip: DataFrame) -> DataFrame:
-    """Flights with precipitation at both ends: pcpn_dep, pcpn_arr, label."""
+    """Flights with precipitation at both ends: fl_date, origin, pcpn_dep, pcpn_arr, label."""
     dep = precip.select(
         F.col("date").alias("fl_date"), F.col("faa").alias("origin"), F.col("cumulative_pcpn").alias("pcpn_dep")
     )
@@ -23,22 +23,38 @@ def cancellation_training_rows(clean: DataFrame, precip: DataFrame) -> DataFrame
         clean.join(dep, ["fl_date", "origin"])
         .join(arr, ["fl_date", "dest"])
         .where(F.col("pcpn_dep").isNotNull() & F.col("pcpn_arr").isNotNull())
-        .select("pcpn_dep", "pcpn_arr", F.col("cancelled").alias("label"))
+        .select("fl_date", "origin", "pcpn_dep", "pcpn_arr", F.col("cancelled").alias("label"))
     )
 
 
+def _with_features(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=["pcpn_dep", "pcpn_arr"], outputCol="features").transform(rows)
+
+
 def fit_cancellation_model(training: DataFrame, max_iter: int = 100, tol: float = 1e-10) -> GeneralizedLinearRegressionModel:
     """Unpenalised logistic regression of `label` on pcpn_dep and pcpn_arr.
 
     Fitted by iteratively reweighted least squares; each iteration is one
     distributed pass that sums a 3x3 normal-equation system.
     """
-    features = VectorAssembler(inputCols=["pcpn_dep", "pcpn_arr"], outputCol="features")
     glm = GeneralizedLinearRegression(
         family="binomial", link="logit", maxIter=max_iter, tol=tol, regParam=0.0,
         featuresCol="features", labelCol="label",
     )
-    return glm.fit(features.transform(training))
+    return glm.fit(_with_features(training))
+
+
+def expected_cancellations(model: GeneralizedLinearRegressionModel, rows: DataFrame) -> DataFrame:
+    """Expected beside actual cancellations per airport and day of departure."""
+    return (
+        model.transform(_with_features(rows))
+        .groupBy("fl_date", "origin")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.sum("prediction").alias("expected_cancelled"),
+            F.sum("label").alias("cancelled"),
+        )
+    )
 
 
 def model_terms(model: GeneralizedLinearRegressionModel, n: int, spark) -> DataFrame:

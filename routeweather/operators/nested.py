@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,37 +23,49 @@ def explode_stations(df: DataFrame, array_col: str, *, position: str | None = No
     return df.select(*keep, F.explode(array_col).alias(alias))
 
 
-def _leaves(schema: T.StructType, path: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
-    out: list[tuple[str, ...]] = []
-    for field in schema.fields:
-        here = path + (field.name,)
-        if isinstance(field.dataType, T.StructType):
-            out.extend(_leaves(field.dataType, here))
-        else:
-            out.append(here)
-    return out
+Getter = Callable[[Column], Column]
+
+
+def _leaves(data_type: T.DataType) -> Iterator[tuple[tuple[str, ...], Getter]]:
+    """Path and accessor of every leaf, depth first; arrays of structs are descended into."""
+    if isinstance(data_type, T.StructType):
+        for field in data_type.fields:
+            for path, get in _leaves(field.dataType):
+                yield (field.name, *path), _within_field(field.name, get)
+    elif isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.StructType):
+        for path, get in _leaves(data_type.elementType):
+            yield path, _within_elements(get)
+    else:
+        yield (), lambda value: value
+
+
+def _within_field(name: str, get: Getter) -> Getter:
+    return lambda value: get(value.getField(name))
 
 
-def _path_column(path: tuple[str, ...]) -> Column:
-    col = F.col(f"`{path[0]}`")
-    for part in path[1:]:
-        col = col.getField(part)
-    return col
+def _within_elements(get: Getter) -> Getter:
+    return lambda value: F.transform(value, lambda element: get(element))
 
 
 def flatten_structs(df: DataFrame, naming: str = "leaf") -> DataFrame:
-    """Every leaf of the nested struct columns as a top-level column.
+    """Every leaf of the nested columns as a top-level column.
 
     Leaves are taken depth first.  `naming='leaf'` names each column by its
     last path segment and fails on a collision; `naming='path'` joins the
-    segments with '_'.  Arrays (also arrays of structs) stay arrays, so the
-    row count is unchanged.
+    segments with '_'.  A leaf under an array of structs becomes an array with
+    one value per element, NULL where the element or the value is, so positions
+    match across columns and the row count is unchanged.
     """
     if naming not in ("leaf", "path"):
         raise ValueError("naming must be 'leaf' or 'path'")
     cols = []
     seen: dict[str, tuple[str, ...]] = {}
-    for path in _leaves(df.schema):
+    leaves = [
+        ((field.name, *path), get(F.col(f"`{field.name}`")))
+        for field in df.schema.fields
+        for path, get in _leaves(field.dataType)
+    ]
+    for path, value in leaves:
         name = path[-1] if naming == "leaf" else "_".join(path)
         if name in seen:
             raise ValueError(
@@ -59,7 +73,7 @@ def flatten_structs(df: DataFrame, naming: str = "leaf") -> DataFrame:
                 f"{'.'.join(seen[name])}; use naming='path'"
             )
         seen[name] = path
-        cols.append(_path_column(path).alias(name))
+        cols.append(value.alias(name))
     return df.select(*cols)
 
 

@@ -76,6 +76,23 @@ def response_stations(responses: DataFrame) -> DataFrame:
     )
 
 
+def flatten_bodies(responses: DataFrame) -> DataFrame:
+    """One row per usable body, with every leaf of its nested schema as a column.
+
+    Each column is an array with one value per element of the body's data
+    array, in its order.  An absent value, and every value of an element that
+    is not an object, is NULL at its position.
+    """
+    entry = schemas.STATION_ENTRY.simpleString()
+    usable = parse_bodies(responses).where(F.col("status") == STATUS_OK).select(
+        "response_id",
+        F.transform("stations", lambda station: F.try_variant_get(station, "$", entry)).alias("station"),
+    )
+    return flatten_structs(usable).select(
+        "response_id", "name", "state", "uid", "elev", "ll", "sids", "data"
+    )
+
+
 def station_series_days(responses: DataFrame) -> DataFrame:
     """Each series element as a dated row: sdate + its index.
 

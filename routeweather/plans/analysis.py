@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routeweather.operators import analysis, approx, graph, models
 from routeweather.plans.study import Study
@@ -92,10 +94,29 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str, model_dir: str |
     training = models.cancellation_training_rows(study.clean, study.precip).persist()
     n = training.count()
     model = models.fit_cancellation_model(training)
+    training.unpersist()
     model.write().overwrite().save(model_dir or fresh_dir(spark, "cancellation_model"))
     return models.model_terms(model, n, spark)
 
 
+def cancellation_forecast(
+    spark: SparkSession, data_dir: str, last_fitted_day: str = "2017-03-31"
+) -> DataFrame:
+    """Cancellations that a model of the earlier flights expects among the later ones.
+
+    The model is fitted on flights up to `last_fitted_day` and stored; the
+    stored model scores every later flight.
+    """
+    study = Study(spark, data_dir, persist_clean=False)
+    path = fresh_dir(spark, "cancellation_rows")
+    models.cancellation_training_rows(study.clean, study.precip).write.parquet(path)
+    rows = spark.read.parquet(path)
+    earlier = F.col("fl_date") <= F.lit(last_fitted_day).cast("date")
+    stored = fresh_dir(spark, "cancellation_model")
+    models.fit_cancellation_model(rows.where(earlier)).save(stored)
+    return models.expected_cancellations(GeneralizedLinearRegressionModel.load(stored), rows.where(~earlier))
+
+
 def airport_weather_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports grouped by seasonal precipitation and delay profiles."""
     return models.cluster_airports(Study(spark, data_dir).fact())

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,16 +73,20 @@ def run_staging(
     mode: str = "overwrite",
     flights: DataFrame | None = None,
     responses: DataFrame | None = None,
+    weather_in_period: bool = False,
 ) -> tuple[str, DataFrame]:
     """Build the four tables for the days `start` to `end` and stage them under `root`.
 
     Flights and responses come from the tables of `data_dir` unless given, for
-    example from `scan_csv` and `fetch_and_land`.
+    example from `scan_csv` and `fetch_and_land`.  Flights are cleaned and bodies
+    parsed once, for all four tables.
     """
     root = root or fresh_dir(spark, "staging")
     study = Study(
-        spark, data_dir, start, end, landed_flights=flights, fetched_responses=responses
+        spark, data_dir, start, end, landed_flights=flights, fetched_responses=responses,
+        weather_in_period=weather_in_period,
     )
+    study.store_inputs()
     write_quarantine(spark, study, f"{root}/_quarantine_responses")
     return root, stage_tables(spark, study.star_tables(), root, mode)
 
@@ -92,6 +97,49 @@ def stage_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def staged_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A staged table, empty where nothing has been staged yet."""
+    schema = schemas.STAR_TABLES[table]
+    try:
+        return read_staged(spark, staged_path(root, table), schema)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def next_staging_day(spark: SparkSession, root: str, first: str | dt.date = STUDY_START) -> dt.date:
+    """The day after the latest staged flight day, or `first` where none is staged."""
+    latest = staged_table(spark, root, "dates").agg(F.max("fl_date")).first()[0]
+    return latest + dt.timedelta(days=1) if latest else dt.date.fromisoformat(str(first))
+
+
+def staging_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    ends: Sequence[str] = ("2016-12-31", "2017-03-31", "2017-06-30"),
+) -> DataFrame:
+    """Regular staging runs, each from where the last one ended up to the next of `ends`.
+
+    The first run replaces what is staged, later ones append.  Returns per run
+    and table its period, the rows it built and the rows staged after it.
+    """
+    root = fresh_dir(spark, "staging")
+    report = []
+    for run, end in enumerate(map(dt.date.fromisoformat, ends), start=1):
+        start = next_staging_day(spark, root)
+        _, built = run_staging(
+            spark, data_dir, root, start=start, end=end,
+            mode="overwrite" if run == 1 else "append", weather_in_period=True,
+        )
+        for row in built.collect():
+            staged = staged_table(spark, root, row["table"]).count()
+            report.append((run, row["table"], start, end, row["rows"], staged))
+    return spark.createDataFrame(
+        report, "run int, table string, sdate date, edate date, rows bigint, rows_staged bigint"
+    )
+
+
 def _skipped(report: DataFrame) -> list[str]:
     return [r["table"] for r in report.where(~F.col("written")).collect()]
 

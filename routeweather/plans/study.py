@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeweather.operators import cleaning, star, weather
 from routeweather.sources import tables
+from routeweather.workspace import fresh_dir
 
 # Default study period, both days inclusive.
 STUDY_START = "2016-07-01"
@@ -31,6 +32,8 @@ class Study:
     # Landed flights and fetched responses, where they are not tables of `data_dir`.
     landed_flights: DataFrame | None = None
     fetched_responses: DataFrame | None = None
+    # Leave out observations dated outside the period.
+    weather_in_period: bool = False
     _cache: dict = field(default_factory=dict, repr=False)
 
     @cached_property
@@ -71,7 +74,10 @@ class Study:
 
     @cached_property
     def observations(self) -> DataFrame:
-        return weather.station_observations(self.weather_responses)
+        rows = weather.station_observations(self.weather_responses)
+        if self.weather_in_period:
+            rows = cleaning.filter_date_range(rows, "date", self.start, self.end)
+        return rows
 
     @cached_property
     def precip(self) -> DataFrame:
@@ -105,6 +111,14 @@ class Study:
     def airports_table(self) -> DataFrame:
         return star.airports_dimension(self.observations, self.codes)
 
+    def store_inputs(self) -> None:
+        """Write clean flights and observations once, for all tables built from them."""
+        flights, observed = fresh_dir(self.spark, "clean_flights"), fresh_dir(self.spark, "observations")
+        cleaning.clean_flights(self.flight_records, self.start, self.end).write.parquet(flights)
+        self.observations.write.parquet(observed)
+        self.clean = self.in_range = self.spark.read.parquet(flights)
+        self.observations = self.spark.read.parquet(observed)
+
     def star_tables(self) -> dict[str, DataFrame]:
         """The four tables in load order."""
         return {

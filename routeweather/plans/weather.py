@@ -52,6 +52,10 @@ def response_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.response_stations(Study(spark, data_dir).weather_responses)
 
 
+def flatten_response_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.flatten_bodies(Study(spark, data_dir).weather_responses)
+
+
 def station_series_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.station_series_days(Study(spark, data_dir).weather_responses)
 

@@ -21,7 +21,8 @@ STATUS_MISSING = "missing"
 
 
 def parse_bodies(responses: DataFrame, body_col: str = "body") -> DataFrame:
-    """Adds `parsed` (the body under the declared nested schema), `status` and `n_entries`.
+    """Adds `parsed` (the body under the declared nested schema), `status`,
+    `stations` (the elements of its data array, untyped) and `n_entries`.
 
     status is 'ok' for a JSON object with a `data` array, 'error' for any
     other JSON object, 'invalid' for text that is not a JSON object (HTML
@@ -42,7 +43,7 @@ def parse_bodies(responses: DataFrame, body_col: str = "body") -> DataFrame:
         .when(stations.isNotNull(), F.lit(STATUS_OK))
         .otherwise(F.lit(STATUS_ERROR))
     )
-    return responses.withColumns({"parsed": parsed, "status": status, "n_entries": F.array_size(stations)})
+    return responses.withColumns({"parsed": parsed, "status": status, "stations": stations, "n_entries": F.array_size(stations)})
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:

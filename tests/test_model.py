@@ -7,6 +7,8 @@ import math
 from pyspark.sql import functions as F
 
 from routeweather.operators import models
+from routeweather.plans import analysis
+from routeweather.plans.study import Study
 
 
 def test_mean_fitted_probability_equals_mean_label(spark):
@@ -27,3 +29,12 @@ def test_mean_fitted_probability_equals_mean_label(spark):
     ]
     mean_label = training.agg(F.avg("label")).first()[0]
     assert abs(sum(fitted) / len(fitted) - mean_label) < 1e-8
+
+
+def test_forecast_scores_later_flights_with_the_earlier_model(spark, sf001):
+    rows = analysis.cancellation_forecast(spark, sf001).collect()
+    study = Study(spark, sf001)
+    scored = models.cancellation_training_rows(study.clean, study.precip).where("fl_date > '2017-03-31'")
+    assert sum(r.flights for r in rows) == scored.count()
+    assert sum(r.cancelled for r in rows) == scored.agg(F.sum("label")).first()[0]
+    assert all(0 < r.expected_cancelled < r.flights for r in rows)

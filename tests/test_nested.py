@@ -18,9 +18,9 @@ def test_flatten_structs_names_and_collisions(spark):
         "id int, s struct<inner: struct<name: string, ll: array<double>>, n: int>, arr array<struct<x: int, y: int>>",
     )
     flat = nested.flatten_structs(df)
-    assert flat.columns == ["id", "name", "ll", "n", "arr"]
-    assert flat.count() == 1
-    assert nested.flatten_structs(df, naming="path").columns == ["id", "s_inner_name", "s_inner_ll", "s_n", "arr"]
+    assert flat.columns == ["id", "name", "ll", "n", "x", "y"]
+    assert [tuple(r) for r in flat.collect()] == [(1, "a", [1.0, 2.0], 3, [1], [2])]
+    assert nested.flatten_structs(df, naming="path").columns == ["id", "s_inner_name", "s_inner_ll", "s_n", "arr_x", "arr_y"]
     clash = spark.createDataFrame([(1, (2,))], "n int, s struct<n: int>")
     with pytest.raises(ValueError):
         nested.flatten_structs(clash)

@@ -120,3 +120,21 @@ def test_scan_json_documents(spark, scratch):
     docs = scan_json(spark, folder)
     assert docs.select(F.size("data")).first()[0] == 5
     assert docs.select(F.col("data")[1]["meta"]["name"]).first()[0] == 'Alpha, "Annex"'
+
+
+def test_flattened_bodies_keep_positions(spark):
+    # Made-up bodies: a station without some values, elements that are no objects, no stations.
+    bodies = [
+        '{"data": [{"data": [["0.1"], ["M"]], "meta": {"sids": ["AAA 3"], "uid": 7, "name": "Caf\\u00e9", "ll": [-75, 42.5]}}, 5, null, {"meta": null}]}',
+        '{"data": []}',
+        '{"error": "no data"}',
+        '{"data": [',
+    ]
+    rows = {r.response_id: r for r in weather.flatten_bodies(responses_frame(spark, bodies)).collect()}
+    assert sorted(rows) == [1, 2]
+    assert rows[1].name == ["Caf\u00e9", None, None, None]
+    assert rows[1].uid == [7, None, None, None]
+    assert rows[1].elev == [None] * 4
+    assert rows[1].ll == [[-75.0, 42.5], None, None, None]
+    assert rows[1].data == [[["0.1"], ["M"]], None, None, None]
+    assert rows[2].name == [] and rows[2].data == []
