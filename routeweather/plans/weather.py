@@ -25,6 +25,11 @@ def airport_day_precip(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).precip
 
 
+def fill_missing_precip(spark: SparkSession, data_dir: str) -> DataFrame:
+    study = Study(spark, data_dir)
+    return weather.fill_missing_precip(study.observations, study.start, study.end)
+
+
 def restrict_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     return weather.restrict_stations(study.observations, study.codes)

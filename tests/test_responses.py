@@ -138,3 +138,27 @@ def test_flattened_bodies_keep_positions(spark):
     assert rows[1].ll == [[-75.0, 42.5], None, None, None]
     assert rows[1].data == [[["0.1"], ["M"]], None, None, None]
     assert rows[2].name == [] and rows[2].data == []
+
+
+def test_missing_days_take_the_nearest_measurement(spark):
+    # Made-up stations on the equator; 3 and 4 are equally far from 2, 5 has no place.
+    day, next_day = D(2017, 1, 1), D(2017, 1, 2)
+    rows = [
+        (2, "BBB", 10.0, 0.0, day, "M", None),
+        (3, "CCC", 11.0, 0.0, day, "0.30", 0.3),
+        (4, "DDD", 9.0, 0.0, day, "0.40", 0.4),
+        (5, "EEE", None, None, day, None, None),
+        (6, "FFF", 10.1, 0.0, day, "T", None),
+        (2, "BBB", 10.0, 0.0, next_day, "0.20", 0.2),
+    ]
+    observed = spark.createDataFrame(
+        rows, "uid long, faa string, long double, lat double, date date, pcpn_raw string, pcpn double"
+    )
+    got = {(r.uid, r.date): r for r in weather.fill_missing_precip(observed, day, D(2017, 1, 3)).collect()}
+    assert len(got) == 15
+    assert (got[2, day].pcpn, got[2, day].donor) == (0.3, 3)
+    assert abs(got[2, day].distance_km - 111.19) < 0.01
+    for kept in [(3, day), (5, day), (6, day), (2, next_day), (2, D(2017, 1, 3))]:
+        assert got[kept].donor is None and got[kept].distance_km is None
+    assert (got[3, day].pcpn, got[5, day].pcpn, got[6, day].pcpn) == (0.3, None, None)
+    assert got[4, next_day].donor == 2 and got[2, D(2017, 1, 3)].pcpn is None
