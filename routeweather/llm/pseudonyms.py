@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -136,10 +137,23 @@ def pseudonym(text: str, kind: str, key: bytes) -> str | None:
         new = permute(int.from_bytes(bytes(octets), "big"), 1 << 32, key, "ip")
         return ".".join(map(str, new.to_bytes(4, "big")))
     number = "".join(c for c in text if c.isdigit())
-    if kind == "card" and luhn_digit(number[:-1]) == number[-1]:
+    if kind == "card":
+        if luhn_digit(number[:-1]) != number[-1]:
+            return None
         payload = _digits(number[:-1], key, "card")
         return _refill(text, payload + luhn_digit(payload))
-    return _refill(text, _digits(number, key, "number" if kind == "card" else "phone" if kind == "local" else kind))
+    return _refill(text, _digits(number, key, "phone" if kind == "local" else kind))
+
+
+def _numbers(text: str, key: bytes) -> Iterator[tuple[int, int, str]]:
+    """Where numbers stand that pass their check; one that fails may still overlap one that passes."""
+    at = 0
+    while m := NUMBER.search(text, at):
+        if pseudonym(m[0], m.lastgroup, key) is None:
+            at = m.start() + 1
+        else:
+            yield m.start(), m.end(), m.lastgroup
+            at = m.end()
 
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[int, int, str]]]:
@@ -149,7 +163,7 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[int, int, str]]
         found += [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)]
     if _HAS_DIGIT.search(text):
         found += [(m.start(), m.end(), "secret") for m in SECRET.finditer(text)]
-        found += [(m.start(), m.end(), m.lastgroup) for m in NUMBER.finditer(text)]
+        found += _numbers(text, key)
     out, spans, at, length = [], [], 0, 0
     for start, end, kind in sorted(found, key=lambda f: (f[0], -f[1])):
         if start < at or (new := pseudonym(text[start:end], kind, key)) is None:

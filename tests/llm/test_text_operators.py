@@ -206,6 +206,14 @@ def test_pseudonyms_keep_formats_and_links():
     assert pseudonyms.pseudonymise("999.1.1.1 and 2020-13-45 stay", b"key")[0] == "999.1.1.1 and 2020-13-45 stay"
 
 
+def test_long_numbers_without_a_check_digit_stay():
+    # Made-up values: an order number, a timestamp in milliseconds, grouped digits, and a card number after a year.
+    text = "order 4111111111111112 at 1700000000000, 1234 5678 9012 3456"
+    assert pseudonyms.pseudonymise(text, b"key") == (text, [])
+    new, spans = pseudonyms.pseudonymise("in 2024 4111 1111 1111 1111", b"key")
+    assert new.startswith("in 2024 ") and spans == [(8, 27, "card")]
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 1000, 73049])
 def test_permutation_is_one_to_one(size):
     assert len({pseudonyms.permute(v, size, b"k", "t") for v in range(min(size, 2000))}) == min(size, 2000)
