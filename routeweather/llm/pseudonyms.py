@@ -102,18 +102,25 @@ def _characters(text: str, key: bytes, label: str) -> str:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    """Another date in the same notation; None if it is no date from 1900 to 2099."""
+    """Another date in the same notation; None if it is no date from 1900 to 2099.
+
+    A date that ends with its year is read day first, or else month first.
+    """
     parts = re.split(r"[./-]", text)
-    day_first = len(parts[0]) < 3
-    try:
-        day = dt.date(*map(int, reversed(parts) if day_first else parts)).toordinal() - FIRST_DAY
-    except ValueError:
+    orders = (("day", "month", "year"), ("month", "day", "year")) if len(parts[0]) < 3 else (("year", "month", "day"),)
+    for order in orders:
+        try:
+            day = dt.date(**dict(zip(order, map(int, parts), strict=True))).toordinal() - FIRST_DAY
+            break
+        except ValueError:
+            continue
+    else:
         return None
     if not 0 <= day < DAYS:
         return None
     new = dt.date.fromordinal(FIRST_DAY + permute(day, DAYS, key, "date"))
     mark = text[len(parts[0])]
-    fields = [new.day, new.month, new.year] if day_first else [new.year, new.month, new.day]
+    fields = [getattr(new, field) for field in order]
     # Days and months are written in two digits unless the original used one.
     return mark.join(str(f).zfill(min(len(p), 2) if f < 100 else 4) for f, p in zip(fields, parts, strict=True))
 

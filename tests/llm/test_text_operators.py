@@ -214,6 +214,15 @@ def test_long_numbers_without_a_check_digit_stay():
     assert new.startswith("in 2024 ") and spans == [(8, 27, "card")]
 
 
+def test_month_first_dates_are_replaced_in_their_order():
+    # Made-up dates; all are the same day.
+    new = [pseudonyms.pseudonymise(t, b"key")[0] for t in ("12/25/1980", "25/12/1980", "1980-12-25")]
+    year, month, day = new[2].split("-")
+    assert new == [f"{month}/{day}/{year}", f"{day}/{month}/{year}", new[2]]
+    assert new[2] != "1980-12-25"
+    assert pseudonyms.pseudonymise("13/13/1980", b"key") == ("13/13/1980", [])
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 1000, 73049])
 def test_permutation_is_one_to_one(size):
     assert len({pseudonyms.permute(v, size, b"k", "t") for v in range(min(size, 2000))}) == min(size, 2000)
