@@ -48,7 +48,7 @@ NUMBER = re.compile(
     re.VERBOSE,
 )
 SECRET = re.compile(r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?=\d*[a-fA-F])[0-9a-fA-F]{32,128}(?![0-9A-Za-z])")
-_HAS_DIGIT = re.compile(r"\d{2}")
+_HAS_DIGIT = re.compile(r"\d")
 
 
 def permute(value: int, size: int, key: bytes, label: str) -> int:

@@ -223,6 +223,13 @@ def test_month_first_dates_are_replaced_in_their_order():
     assert pseudonyms.pseudonymise("13/13/1980", b"key") == ("13/13/1980", [])
 
 
+def test_an_address_of_single_digits_is_linked_across_texts():
+    # Made-up texts.
+    alone, spans = pseudonyms.pseudonymise("8.8.8.8", b"key")
+    assert [kind for *_, kind in spans] == ["ip"]
+    assert pseudonyms.pseudonymise("10 times 8.8.8.8", b"key")[0] == f"10 times {alone}"
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 1000, 73049])
 def test_permutation_is_one_to_one(size):
     assert len({pseudonyms.permute(v, size, b"k", "t") for v in range(min(size, 2000))}) == min(size, 2000)
