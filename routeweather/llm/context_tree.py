@@ -1,52 +1,46 @@
 """Language-model scoring by context-tree weighting.
 
-A word is spelled as bytes, closed by a space, and every byte is decided bit by
-bit.  For each bit there is a tree of contexts: the bytes before it in its
-word, from none up to `DEPTH`.  Every node has a Krichevsky-Trofimov estimate
-of the bit from the training words, and the weighting mixes the estimates of
-all depths by how well each of them would have coded those words.
-
-Two further levels complete the mixture.  Below the bytes' contexts stands the
-whole word: a known word is coded by its frequency, of which a discount is left
-to the bytes' tree, so that new words have a probability as well.  Above them
-stands the text: it is coded by each component of the corpus (its languages,
-say), and the components are mixed by their shares of the training texts.
-
-All counts cover all training texts.  Texts are taken apart once into blocks
-with a vocabulary each; only vocabularies are counted across the corpus, so
-shuffles carry distinct words of blocks, not texts.
+A text is coded byte by byte up to its end, and every byte is decided bit by
+bit.  For each bit there is a tree of contexts: the bytes before it in the
+text, from none up to `DEPTH`, across the borders of words.  Every node has a
+Krichevsky-Trofimov estimate of the bit from all training texts, and the
+weighting mixes the estimates of all depths by how well each of them would have
+coded those texts.
+
+No context is dropped, however rare.  The counts are dealt out by the last
+`SHARED` bytes of the context, so that each part holds whole subtrees.  Only
+the few levels above them, whose size the alphabet bounds, are known
+everywhere.  Each block of texts sends its distinct grams to the parts and gets
+their probabilities back, so shuffles carry no texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeweather.llm.corpus import WORD_SEPARATORS, fold, read_table, slices
-from routeweather.llm.word_arrays import spread, text_bytes, word_hashes, word_spans
+from routeweather.llm.word_arrays import mix, text_bytes, word_hashes, word_spans
 from routeweather.workspace import fresh_dir
 
 DEPTH = 5
-# A context and next byte enter the tree if they make up at least one in so many training
-# bytes.  So a depth has at most so many of them, however large the corpus is.
-RESOLUTION = 1 << 19
+# Grams with the same last bytes of context are counted together.
+SHARED = 3
 BLOCK_BYTES = 8 << 20
-# What is taken from each known word's count and left to the bytes' tree.
-DISCOUNT = 0.5
-# Components of a corpus at most; texts of all other groups make up the last one.
-MAX_COMPONENTS = 8
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-_WORD_END, _TEXT_END = 0x20, 0x0A
-BLOCK_SCHEMA = (
-    "block string, ids array<long>, held_out array<boolean>, n_tokens array<long>, tokens binary, "
-    "counts binary, spelling binary, lengths binary"
-)
+# Closes each text; no UTF-8 text has this byte.
+_TEXT_END = 0xFF
+BLOCK_SCHEMA = "block string, ids array<long>, held_out array<boolean>, lengths array<long>, text binary"
+DEALT_SCHEMA = "block string, part int, keys binary, counts binary"
+ANSWER_SCHEMA = "block string, kind string, keys binary, found binary"
 
 
 def squeeze(numbers: np.ndarray) -> bytes:
@@ -77,40 +71,110 @@ def kt_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1.0)
 
 
-def spell(spelling: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the words together with the seven bytes before it, and the word it is in.
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending 64-bit keys as compressed bytes."""
+    return squeeze(np.diff(keys, prepend=np.uint64(0)))
 
-    A byte's own value is the lowest byte of the 64-bit number, the one before
-    it the next.  Each word is preceded by a space and, before that, zeros.
+
+def unpack_keys(raw: bytes) -> np.ndarray:
+    """The keys that `pack_keys` has packed."""
+    return np.cumsum(unsqueeze(raw).view(np.uint64), dtype=np.uint64)
+
+
+def mask(n_bytes: int) -> np.uint64:
+    return np.uint64((1 << 8 * n_bytes) - 1)
+
+
+def spell(data: np.ndarray, bounds: np.ndarray, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
+    """The gram of every byte and end of the texts, and how many each text has.
+
+    A gram is a byte, as the lowest byte of a number, with up to six bytes before it, the
+    nearest one next.  Each text is preceded by an end and, before that, zeros.
     """
-    starts = np.cumsum(lengths) - lengths
-    word = np.repeat(np.arange(len(lengths)), lengths)
-    place = np.arange(len(spelling)) - starts[word]
-    grams = spelling.astype(np.uint64)
-    for back in range(1, 8):
-        before = np.zeros(len(spelling), np.uint64)
-        before[back:] = spelling[:-back]
-        before[place < back] = 0
-        before[place == back - 1] = _WORD_END
-        grams |= before << np.uint64(8 * back)
-    return grams, word
+    sizes = np.diff(bounds) + 1
+    closed = np.insert(data[: bounds[-1]], bounds[1:], _TEXT_END)
+    closed = np.concatenate([np.array([0] * 6 + [_TEXT_END], np.uint8), closed])
+    grams = np.ndarray(len(closed) - 7, ">u8", buffer=closed, strides=(1,)).astype(np.uint64)
+    starts = np.cumsum(sizes) - sizes
+    for place in range(6):
+        grams[starts[sizes > place] + place] &= mask(place + 2)
+    grams &= mask(depth + 1)
+    return grams, sizes
+
+
+def token_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word and, as 0, end of the texts, and how many each text has."""
+    starts, lengths, first = word_spans(data, bounds, WORD_SEPARATORS)
+    return np.insert(word_hashes(data, starts, lengths), first[1:], 0), np.diff(first) + 1
+
+
+@dataclass
+class Level:
+    """The nodes of one depth: the context above the lowest byte, in which the bits decided so far follow a 1."""
+
+    keys: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    # The log probability of what a node has seen, and the part of it that is the node's own estimate.
+    weighted: np.ndarray
+    share: np.ndarray
+
+
+def deepest_level(grams: np.ndarray, counts: np.ndarray) -> Level:
+    """The nodes of distinct grams, each counted so many times."""
+    byte, context = grams & np.uint64(255), grams & ~np.uint64(255)
+    key = [context | (np.uint64(1) << np.uint64(b)) | (byte >> np.uint64(8 - b)) for b in range(8)]
+    bit = np.concatenate([(byte >> np.uint64(7 - b)) & np.uint64(1) for b in range(8)]) == 1
+    keys, at = np.unique(np.concatenate(key), return_inverse=True)
+    n = np.tile(counts.astype(float), 8)
+    zeros, ones = np.bincount(at, n * ~bit, len(keys)), np.bincount(at, n * bit, len(keys))
+    return Level(keys, zeros, ones, kt_block(zeros, ones), np.ones(len(keys)))
 
 
-def bit_keys(contexts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """One number for a context of up to seven bytes and the bits of the next byte decided so far."""
-    return (contexts << np.uint64(8)) | nodes
+def level_above(below: Level, depth: int) -> Level:
+    """The nodes of `depth`, from all of those one byte deeper."""
+    keys, at = np.unique(below.keys & mask(depth + 1), return_inverse=True)
+    zeros, ones, split = (np.bincount(at, n, len(keys)) for n in (below.zeros, below.ones, below.weighted))
+    alone = kt_block(zeros, ones)
+    weighted = np.logaddexp(alone, split) - np.log(2)
+    return Level(keys, zeros, ones, weighted, np.exp(alone - np.log(2) - weighted))
 
 
-def mask(depth: int) -> np.uint64:
-    return np.uint64((1 << 8 * depth) - 1)
+def levels_up(level: Level, depth: int, top: int) -> list[Level]:
+    """The levels from `top` down to `level`, which is that of `depth`."""
+    levels = [level]
+    for d in range(depth - 1, top - 1, -1):
+        levels.insert(0, level_above(levels[0], d))
+    return levels
 
 
 @dataclass
 class ContextTree:
-    """For each depth the nodes in ascending order, and the mixed probability of a 1 at each."""
+    """For each depth the nodes in ascending order, and the mixed probability of a 1 at each.
+
+    `passed` and `left` are, for the last depth, the mixture of the estimates
+    down to there and the weight that is left to deeper ones.
+    """
 
     keys: list[np.ndarray]
     ones: list[np.ndarray]
+    passed: np.ndarray
+    left: np.ndarray
+
+    def deepen(self, levels: list[Level]) -> ContextTree:
+        """This tree with further levels; it must hold the nodes above theirs."""
+        keys, mixed, passed, left = [*self.keys], [*self.ones], self.passed, self.left
+        for level in levels:
+            if keys:
+                parent = np.searchsorted(keys[-1], level.keys & mask(len(keys)))
+                passed, left = passed[parent], left[parent]
+            else:
+                passed, left = np.zeros(len(level.keys)), np.ones(len(level.keys))
+            estimate = (level.ones + 0.5) / (level.zeros + level.ones + 1)
+            keys.append(level.keys)
+            mixed.append(passed + left * estimate)
+            passed, left = passed + left * level.share * estimate, left * (1 - level.share)
+        return ContextTree(keys, mixed, passed, left)
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
         """The log10 probability of each gram's last byte after the bytes before it.
@@ -119,15 +183,15 @@ class ContextTree:
         nodes above it.  A bit without any node is even.
         """
         total = np.zeros(len(grams))
-        contexts, byte = grams >> np.uint64(8), grams & np.uint64(255)
+        contexts, byte = grams & ~np.uint64(255), grams & np.uint64(255)
         for bit in range(8):
-            nodes = (np.uint64(1) << np.uint64(bit)) | (byte >> np.uint64(8 - bit))
+            nodes = contexts | (np.uint64(1) << np.uint64(bit)) | (byte >> np.uint64(8 - bit))
             one = np.full(len(grams), 0.5)
             open_ = np.arange(len(grams))
             for depth in range(len(self.keys) - 1, -1, -1):
                 known = self.keys[depth]
                 if len(known):
-                    asked = bit_keys(contexts[open_] & mask(depth), nodes[open_])
+                    asked = nodes[open_] & mask(depth + 1)
                     at = np.searchsorted(known, asked).clip(max=len(known) - 1)
                     hit = known[at] == asked
                     one[open_[hit]] = self.ones[depth][at[hit]]
@@ -136,293 +200,238 @@ class ContextTree:
         return total
 
 
-def fit_tree(depths: np.ndarray, grams: np.ndarray, counts: np.ndarray, depth: int = DEPTH) -> ContextTree:
-    """The weighted tree of counted grams; a gram of depth d is d context bytes and the next byte."""
-    keys, zeros, ones = [], [], []
-    for d in range(depth + 1):
-        own, n = grams[depths == d], counts[depths == d].astype(float)
-        byte, context = own & np.uint64(255), own >> np.uint64(8)
-        key, bit = [], []
-        for b in range(8):
-            key.append(bit_keys(context, (np.uint64(1) << np.uint64(b)) | (byte >> np.uint64(8 - b))))
-            bit.append((byte >> np.uint64(7 - b)) & np.uint64(1))
-        node, at = np.unique(np.concatenate(key), return_inverse=True)
-        bit, n = np.concatenate(bit) == 1, np.tile(n, 8)
-        keys.append(node)
-        ones.append(np.bincount(at, n * bit, len(node)))
-        zeros.append(np.bincount(at, n * ~bit, len(node)))
-    # From the leaves up: the weighted probability of what each node has seen.
-    share, parents = [None] * (depth + 1), [None] * (depth + 1)
-    weighted = kt_block(zeros[depth], ones[depth])
-    share[depth] = np.ones(len(keys[depth]))
-    for d in range(depth - 1, -1, -1):
-        below = keys[d + 1]
-        up = bit_keys((below >> np.uint64(8)) & mask(d), below & np.uint64(255))
-        parent = np.searchsorted(keys[d], up)
-        parents[d + 1] = parent
-        size = len(keys[d])
-        # What was seen in contexts too rare for the tree counts as one more child.
-        rest = [
-            np.maximum(own[d] - np.bincount(parent, own[d + 1], size), 0) for own in (zeros, ones)
-        ]
-        split = np.bincount(parent, weighted, size) + kt_block(*rest)
-        alone = kt_block(zeros[d], ones[d])
-        weighted = np.logaddexp(alone, split) - np.log(2)
-        share[d] = np.exp(alone - np.log(2) - weighted)
-    # From the root down: each node's estimate mixed with those above it.
-    mixed, passed, left = [], np.zeros(len(keys[0])), np.ones(len(keys[0]))
-    for d in range(depth + 1):
-        if d:
-            passed, left = passed[parents[d]], left[parents[d]]
-        estimate = (ones[d] + 0.5) / (zeros[d] + ones[d] + 1)
-        mixed.append(passed + left * estimate)
-        passed, left = passed + left * share[d] * estimate, left * (1 - share[d])
-    return ContextTree(keys, mixed)
-
-
-def text_blocks(
-    docs: DataFrame, held_out: Column, component: Column, n_components: int, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Blocks of texts, taken apart: one row a block (see `BLOCK_SCHEMA`).
-
-    `tokens` numbers the words of all texts in the block's vocabulary, whose
-    number 0 is the end of a text.  `counts` says how often each word occurs in
-    the block's training texts of each component (numbered from 0).  Letters A to Z count as lower case.
-    """
-    chosen = docs.select(
-        F.col(id_col).cast("long"), held_out, F.col(text_col).cast("string"),
-        component.cast("int"), F.spark_partition_id(),
-    )
+NO_TREE = ContextTree([], [], np.zeros(0), np.zeros(0))
+
+
+def fit_tree(grams: np.ndarray, counts: np.ndarray, depth: int = DEPTH) -> ContextTree:
+    """The weighted tree of distinct grams, each of `depth` context bytes and the next byte."""
+    return NO_TREE.deepen(levels_up(deepest_level(grams, counts), depth, 0))
+
+
+def text_blocks(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Blocks of whole texts, one row a block (see `BLOCK_SCHEMA`).  Letters A to Z become lower case."""
+    chosen = docs.select(F.col(id_col).cast("long"), held_out, F.col(text_col).cast("string"), F.spark_partition_id())
 
-    def take_apart(rows: pa.Table, name: str) -> pa.RecordBatch:
+    def pack(rows: pa.Table, name: str) -> pa.RecordBatch:
         data, bounds = text_bytes(rows.column(2).combine_chunks())
-        data = _LOWER[data]
-        starts, lengths, first = word_spans(data, bounds, WORD_SEPARATORS)
-        words_there, at, number = np.unique(
-            word_hashes(data, starts, lengths), return_index=True, return_inverse=True
-        )
-        held = rows.column(1).to_numpy().astype(bool)
-        words = np.diff(first)
-        size = len(words_there) + 1
-        train = np.repeat(~held, words)
-        row = rows.column(3).to_numpy() * size
-        counts = np.bincount((np.repeat(row, words) + number + 1)[train], minlength=n_components * size)
-        counts += np.bincount(row[~held], minlength=n_components * size)
-        # The end of each text is its last token.
-        tokens = np.zeros(len(number) + len(held), np.int32)
-        tokens[np.arange(len(number)) + np.repeat(np.arange(len(held)), words)] = number + 1
-        spelled = np.append(lengths[at], 0) + 1
-        spelling = np.full(int(spelled.sum()), _WORD_END, np.uint8)
-        ends = np.cumsum(spelled)
-        spelling[spread(ends[:-1] - spelled[:-1], lengths[at])] = data[spread(starts[at], lengths[at])]
-        spelling[-1] = _TEXT_END
-        # The end of a text is spelled last and numbered first.
         columns = [
             pa.array([name]),
             pa.array([rows.column(0).to_pylist()], pa.list_(pa.int64())),
-            pa.array([held.tolist()], pa.list_(pa.bool_())),
-            pa.array([(words + 1).tolist()], pa.list_(pa.int64())),
-            *(
-                pa.array([squeeze(a)], pa.binary())
-                for a in (tokens, counts, np.roll(spelling, 1), np.roll(spelled, 1))
-            ),
+            pa.array([rows.column(1).to_pylist()], pa.list_(pa.bool_())),
+            pa.array([np.diff(bounds)], pa.list_(pa.int64())),
+            pa.array([pa.compress(_LOWER[data].tobytes(), "zstd", asbytes=True)], pa.binary()),
         ]
         return pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in BLOCK_SCHEMA.split(", ")])
 
     def run(batches):
         held, size, number, part = [], 0, 0, 0
         for rows in slices(batches):
-            part = rows.column(4)[0].as_py()
+            part = rows.column(3)[0].as_py()
             held.append(rows)
             size += rows.column(2).nbytes
             if size >= BLOCK_BYTES:
-                yield take_apart(pa.Table.from_batches(held), f"{part}-{number}")
+                yield pack(pa.Table.from_batches(held), f"{part}-{number}")
                 held, size, number = [], 0, number + 1
         if held:
-            yield take_apart(pa.Table.from_batches(held), f"{part}-{number}")
+            yield pack(pa.Table.from_batches(held), f"{part}-{number}")
 
-    return chosen.toDF("id", "held_out", "text", "component", "part").mapInArrow(run, BLOCK_SCHEMA)
+    return chosen.toDF("id", "held_out", "text", "part").mapInArrow(run, BLOCK_SCHEMA)
 
 
-def count_grams(blocks: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """depth, gram, n: how often each byte follows each context in the training words.
+def unpack(text: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a block's texts, followed by eight zeros, and where each begins and the last ends."""
+    bounds = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    return np.frombuffer(pa.decompress(text, int(bounds[-1]) + 8, "zstd"), np.uint8), bounds
 
-    A word counts once for each block that has it: new words resemble the many
-    rare ones, not the few frequent ones.
-    """
 
-    def run(batches):
-        for rows in batches:
-            for spelling, lengths, counts in zip(rows["spelling"], rows["lengths"], rows["counts"], strict=True):
-                lengths = unsqueeze(lengths)
-                grams, word = spell(unsqueeze(spelling).astype(np.uint8), lengths)
-                known = unsqueeze(counts).reshape(-1, len(lengths)).any(axis=0)
-                grams, n = np.unique(grams[known[word]] & mask(depth + 1), return_counts=True)
-                yield pd.DataFrame({"gram": grams.view(np.int64), "n": n})
-
-    longest = blocks.select("spelling", "lengths", "counts").mapInPandas(run, "gram long, n long")
-    longest = longest.groupBy("gram").agg(F.sum("n").alias("n"))
-    # Shorter contexts are those of the longest ones without their first bytes.
-    shorter = F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), F.lit((1 << 8 * (d + 1)) - 1).alias("mask")) for d in range(depth + 1))))
-    cut = longest.select(shorter.alias("cut"), "gram", "n")
-    return cut.groupBy("cut.depth", F.col("gram").bitwiseAND(F.col("cut.mask")).alias("gram")).agg(F.sum("n").alias("n"))
-
-
-def learn_tree(blocks: DataFrame, depth: int = DEPTH, resolution: int = RESOLUTION) -> ContextTree:
-    """The context tree of the blocks' training texts; at most `resolution` grams a depth reach the driver."""
-    path = fresh_dir(blocks.sparkSession, "grams")
-    count_grams(blocks, depth).write.parquet(path)
-    grams = blocks.sparkSession.read.parquet(path)
-    total = grams.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    common = grams.where(F.col("n") >= total / resolution).toPandas()
-    return fit_tree(
-        common["depth"].to_numpy(int), common["gram"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(), depth
-    )
-
-
-def corpus_counts(blocks: DataFrame, n_components: int, n_parts: int) -> DataFrame:
-    """block, part, at, counts: how often the words of each block's vocabulary occur in all training texts.
-
-    One row of each part also has what the part adds to the corpus: `n_words`,
-    its distinct words, and `words` and `tokens`, the distinct words and the
-    tokens of each component.
-    """
+def deal(blocks: DataFrame, keys_of: Callable, part_by: Callable, n_parts: int) -> DataFrame:
+    """The distinct keys of each block by part, and how often each occurs in the block's training texts."""
 
-    def deal(batches):
+    def run(batches):
         for rows in batches:
-            for block, spelling, lengths, counts in rows.itertuples(index=False):
-                lengths = unsqueeze(lengths)
-                letters = np.append(unsqueeze(spelling).astype(np.uint8), np.zeros(8, np.uint8))
-                hashes = word_hashes(letters, np.cumsum(lengths) - lengths, lengths)
-                counts = unsqueeze(counts).reshape(n_components, -1)
-                part = ((hashes >> np.uint64(20)) % np.uint64(n_parts)).astype(int)
+            for block, held_out, lengths, text in rows.itertuples(index=False):
+                keys, sizes = keys_of(*unpack(text, lengths))
+                held = np.sort(keys[np.repeat(np.asarray(held_out, bool), sizes)])
+                keys.sort()
+                first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+                counts = np.diff(first, append=len(keys))
+                keys = keys[first]
+                counts -= np.searchsorted(held, keys, "right") - np.searchsorted(held, keys, "left")
+                part = (mix(part_by(keys)) % np.uint64(n_parts)).astype(int)
                 order = np.argsort(part, kind="stable")
                 edges = np.searchsorted(part[order], np.arange(n_parts + 1))
-                parts = [order[a:b] for a, b in zip(edges, edges[1:], strict=False)]
-                there = [p for p in range(n_parts) if len(parts[p])]
+                dealt = [(p, order[edges[p] : edges[p + 1]]) for p in range(n_parts) if edges[p] < edges[p + 1]]
                 yield pd.DataFrame(
                     {
                         "block": block,
-                        "part": there,
-                        "at": [squeeze(np.diff(parts[p], prepend=0)) for p in there],
-                        "hashes": [hashes[parts[p]].tobytes() for p in there],
-                        "counts": [squeeze(counts[:, parts[p]]) for p in there],
+                        "part": [p for p, _ in dealt],
+                        "keys": [pack_keys(keys[at]) for _, at in dealt],
+                        "counts": [squeeze(counts[at]) for _, at in dealt],
                     }
                 )
 
-    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint64)
-        counts = np.concatenate([unsqueeze(c).reshape(n_components, -1).T for c in rows["counts"]])
-        words, at = np.unique(hashes, return_inverse=True)
-        total = np.stack([np.bincount(at, c, len(words)) for c in counts.T], axis=1).astype(np.int64)
-        edges = np.cumsum(rows["hashes"].str.len().to_numpy() // 8)[:-1]
+    return blocks.select("block", "held_out", "lengths", "text").mapInPandas(run, DEALT_SCHEMA)
+
+
+def add_up(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all blocks in a part that training texts have, and how often."""
+    keys = np.concatenate([unpack_keys(k) for k in rows["keys"]])
+    counts = np.concatenate([unsqueeze(c) for c in rows["counts"]])
+    keys, at = np.unique(keys[counts > 0], return_inverse=True)
+    return keys, np.bincount(at, counts[counts > 0], len(keys)).astype(np.int64)
+
+
+def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray, other: float = 0) -> np.ndarray:
+    """The value of each key, or `other` where it isn't known."""
+    at = pc.index_in(pa.array(keys), value_set=pa.array(known)).fill_null(len(known)).to_numpy()
+    return np.append(values, np.array(other, values.dtype))[at]
+
+
+def count_words(blocks: DataFrame, n_parts: int) -> DataFrame:
+    """How often the words of each block occur in all training texts.
+
+    One row of each part also has what the part adds to the corpus: `n_words`,
+    its distinct words, and `n_tokens`.
+    """
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        known, counts = add_up(rows)
         first = np.arange(len(rows)) == 0
-        known, tokens = (total > 0).sum(axis=0).tolist(), total.sum(axis=0).tolist()
-        return rows[["block", "part", "at"]].assign(
-            counts=[squeeze(c.T) for c in np.split(total[at], edges)],
-            n_words=np.where(first, total.any(axis=1).sum(), 0),
-            words=[known if f else None for f in first],
-            tokens=[tokens if f else None for f in first],
+        return pd.DataFrame(
+            {
+                "block": rows["block"],
+                "kind": "word",
+                "keys": rows["keys"],
+                "found": [squeeze(look_up(unpack_keys(k), known, counts)) for k in rows["keys"]],
+                "n_words": np.where(first, len(known), 0),
+                "n_tokens": np.where(first, counts.sum(), 0),
+            }
         )
 
-    dealt = blocks.select("block", "spelling", "lengths", "counts").mapInPandas(
-        deal, "block string, part int, at binary, hashes binary, counts binary"
-    )
+    dealt = deal(blocks, token_hashes, lambda keys: keys, n_parts)
+    return dealt.groupBy("part").applyInPandas(run, ANSWER_SCHEMA + ", n_words long, n_tokens long")
+
+
+def count_grams(blocks: DataFrame, n_parts: int) -> DataFrame:
+    """All grams of the training texts with their counts, one row a part.
+
+    `blocks` and `asked` are the blocks with grams in the part, and which.
+    `roots` are the topmost nodes of the part's subtrees.
+    """
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        grams, counts = add_up(rows)
+        root = levels_up(deepest_level(grams, counts), DEPTH, SHARED)[0]
+        return pd.DataFrame(
+            {
+                "grams": [pack_keys(grams)],
+                "counts": [squeeze(counts)],
+                "blocks": [rows["block"].tolist()],
+                "asked": [rows["keys"].tolist()],
+                "roots": [[a.tobytes() for a in (root.keys, root.zeros, root.ones, root.weighted)]],
+            }
+        )
+
+    dealt = deal(blocks, spell, lambda grams: (grams >> np.uint64(8)) & mask(SHARED), n_parts)
     return dealt.groupBy("part").applyInPandas(
-        add_up,
-        "block string, part int, at binary, counts binary, n_words long, words array<long>, tokens array<long>",
+        run, "grams binary, counts binary, blocks array<string>, asked array<binary>, roots array<binary>"
     )
 
 
-def component_of(docs: DataFrame, train: Column, group_col: str | None) -> tuple[Column, int]:
-    """The number of a row's component, and how many there are.
+def top_of_tree(grams: DataFrame) -> ContextTree:
+    """The levels above the parts' subtrees."""
 
-    The most frequent values of `group_col` in training rows have one each.
-    """
-    if group_col is None:
-        return F.lit(0), 1
-    value = F.col(group_col).cast("string")
-    sizes = docs.where(train & value.isNotNull()).groupBy(value.alias("v")).count().orderBy(F.desc("count"), "v")
-    values = [row["v"] for row in sizes.limit(MAX_COMPONENTS - 1).collect()]
-    number = F.lit(len(values))
-    for i, known in enumerate(values):
-        number = F.when(value == known, i).otherwise(number)
-    return number, len(values) + 1
-
-
-def score_texts(
-    docs: DataFrame,
-    held_out: Column,
-    group_col: str | None = None,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
+    def run(batches):
+        # Nodes one byte above the roots are in many parts; what each part adds to them is summed here.
+        for rows in batches:
+            for (roots,) in rows.itertuples(index=False):
+                keys, *sums = (np.frombuffer(r, t) for r, t in zip(roots, ("u8", "f8", "f8", "f8"), strict=True))
+                keys, at = np.unique(keys & mask(SHARED), return_inverse=True)
+                zeros, ones, weighted = (np.bincount(at, s, len(keys)) for s in sums)
+                yield pd.DataFrame({"key": keys.view(np.int64), "zeros": zeros, "ones": ones, "weighted": weighted})
+
+    parts = grams.select("roots").mapInPandas(run, "key long, zeros double, ones double, weighted double")
+    nodes = parts.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "weighted"))).toPandas()
+    # All nodes are their own only child here, so the level above takes them as they are.
+    below = Level(nodes["key"].to_numpy(np.int64).view(np.uint64), *(nodes[c].to_numpy(float) for c in ("zeros", "ones", "weighted")), np.ones(len(nodes)))
+    return NO_TREE.deepen(levels_up(level_above(below, SHARED - 1), SHARED - 1, 0))
+
+
+def gram_scores(grams: DataFrame, top: ContextTree) -> DataFrame:
+    """The log10 probability of every gram of each block."""
+    top = grams.sparkSession.sparkContext.broadcast(top)
+
+    def run(batches):
+        for rows in batches:
+            for raw, counts, blocks, asked in rows.itertuples(index=False):
+                known = unpack_keys(raw)
+                tree = top.value.deepen(levels_up(deepest_level(known, unsqueeze(counts)), DEPTH, SHARED))
+                scores = tree.log10(known)
+                for block, keys in zip(blocks, asked, strict=True):
+                    own = unpack_keys(keys)
+                    found = look_up(own, known, scores, np.nan)
+                    new = np.isnan(found)
+                    found[new] = tree.log10(own[new])
+                    yield pd.DataFrame(
+                        {"block": [block], "kind": "gram", "keys": [keys], "found": [found.astype("<f4").tobytes()]}
+                    )
+
+    return grams.select("grams", "counts", "blocks", "asked").mapInPandas(run, ANSWER_SCHEMA)
+
+
+def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text with models learned from those that are not `held_out`.
 
     Returns id, held_out, n_tokens (words and one end), n_known (those that the
     training texts have), train_tokens, base_score (log10 probability by word
-    frequencies, one added to each), score (log10 probability by the mixture)
-    and bits_per_byte.  `group_col` divides the training texts into components;
-    it is not read for scoring.  A NULL text counts as empty and consists of
-    its end.  Rows map one to one; other columns are not read.
+    frequencies, one added to each), score (log10 probability of all bytes and
+    the end by the context tree) and bits_per_byte.  A NULL text counts as empty
+    and consists of its end.  Rows map one to one; other columns are not read.
     """
     spark = docs.sparkSession
-    held_out = F.coalesce(held_out, F.lit(False))
-    component, n_components = component_of(docs, ~held_out, group_col)
     path = fresh_dir(spark, "blocks")
-    text_blocks(docs, held_out, component, n_components, id_col, text_col).write.parquet(path)
+    text_blocks(docs, F.coalesce(held_out, F.lit(False)), id_col, text_col).write.parquet(path)
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    tree = spark.sparkContext.broadcast(learn_tree(blocks))
-    path = fresh_dir(spark, "counts")
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    corpus_counts(blocks, n_components, n_parts).write.parquet(path)
-    counts = spark.read.parquet(path)
-    totals = counts.agg(
-        F.coalesce(F.sum("n_words"), F.lit(0)),
-        *(F.coalesce(F.sum(F.col(c)[i]), F.lit(0)) for c in ("words", "tokens") for i in range(n_components)),
-    ).first()
-    n_words, words, tokens_of = totals[0], np.array(totals[1 : n_components + 1]), np.array(totals[n_components + 1 :])
-    train_tokens = int(tokens_of.sum())
-    usual = np.maximum(tokens_of, 1)
+    path = fresh_dir(spark, "grams")
+    count_grams(blocks, n_parts).write.parquet(path)
+    grams = spark.read.parquet(path)
+    path = fresh_dir(spark, "words")
+    count_words(blocks, n_parts).write.parquet(path)
+    words = spark.read.parquet(path)
+    n_words, train_tokens = (n or 0 for n in words.agg(F.sum("n_words"), F.sum("n_tokens")).first())
+    answers = words.drop("n_words", "n_tokens").unionByName(gram_scores(grams, top_of_tree(grams)))
 
     def score(block: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
-        spelling, lengths = unsqueeze(row["spelling"]).astype(np.uint8), unsqueeze(row["lengths"])
-        seen = np.zeros((len(lengths), n_components), np.int64)
-        for at, n in zip(parts["at"], parts["counts"], strict=True):
-            seen[np.cumsum(unsqueeze(at))] = unsqueeze(n).reshape(n_components, -1).T
-        grams, word = spell(spelling, lengths)
-        grams, at = np.unique(grams & mask(DEPTH + 1), return_inverse=True)
-        spelled = 10 ** np.bincount(word, tree.value.log10(grams)[at], len(lengths)).clip(min=-290)
-        total = seen.sum(axis=1)
-        tokens = unsqueeze(row["tokens"])
-        n_tokens = np.asarray(row["n_tokens"], np.int64)
+        data, bounds = unpack(row["text"], row["lengths"])
+
+        def values(kind: str, keys: np.ndarray, read: Callable) -> np.ndarray:
+            own = parts[parts["kind"] == kind]
+            known = np.concatenate([unpack_keys(k) for k in own["keys"]])
+            return look_up(keys, known, np.concatenate([read(f) for f in own["found"]]))
+
+        tokens, n_tokens = token_hashes(data, bounds)
+        seen = values("word", tokens, unsqueeze)
         first = np.cumsum(n_tokens) - n_tokens
-        by_component = np.empty((len(first), n_components))
-        for c in range(n_components):
-            left = DISCOUNT * words[c] / usual[c] if tokens_of[c] else 1.0
-            value = np.log10(np.maximum(seen[:, c] - DISCOUNT, 0) / usual[c] + left * spelled)
-            by_component[:, c] = np.add.reduceat(value[tokens], first)
-        shares = np.log10((tokens_of + 1) / (tokens_of + 1).sum())
-        best = (by_component + shares).max(axis=1)
-        score = best + np.log10((10 ** (by_component + shares - best[:, None])).sum(axis=1))
-        base = np.log10((total + 1) / (train_tokens + n_words + 1))
-        # The size of a text here is that of its words, each with one separator.
-        size = np.add.reduceat(lengths[tokens], first)
+        base = np.log10((seen + 1) / (train_tokens + n_words + 1))
+        spelled, sizes = spell(data, bounds)
+        coded = values("gram", spelled, lambda raw: np.frombuffer(raw, "<f4"))
+        total = np.add.reduceat(coded, np.cumsum(sizes) - sizes, dtype=float)
         return pd.DataFrame(
             {
                 "id": pd.array(row["ids"], "Int64"),
                 "held_out": row["held_out"],
                 "n_tokens": n_tokens,
-                "n_known": np.add.reduceat((total > 0)[tokens].astype(np.int64), first),
+                "n_known": np.add.reduceat((seen > 0).astype(np.int64), first),
                 "train_tokens": train_tokens,
-                "base_score": np.add.reduceat(base[tokens], first),
-                "score": score,
-                "bits_per_byte": -score * np.log2(10) / size,
+                "base_score": np.add.reduceat(base, first),
+                "score": total,
+                "bits_per_byte": -total * np.log2(10) / sizes,
             }
         )
 
-    scored = blocks.drop("counts").groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score,
         "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double, bits_per_byte double",
@@ -433,4 +442,4 @@ def score_texts(
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code lengths of all documents; a seventh of the documents is held out of learning."""
     docs = read_table(spark, data_dir, "documents")
-    return score_texts(docs, fold(F.col("doc_id"), 7) == 2, group_col="lang")
+    return score_texts(docs, fold(F.col("doc_id"), 7) == 2)

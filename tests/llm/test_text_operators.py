@@ -27,6 +27,7 @@ from routeweather.llm import (
     pseudonyms,
     toxicity,
 )
+from routeweather.llm.word_arrays import text_bytes
 
 SCHEMA = "doc_id long, text string, lang string, score double, digest string, band int, id string"
 ODD_TEXTS = [
@@ -151,7 +152,7 @@ def test_base_score_equals_brute_force(spark, odd):
     tokens = {r["doc_id"]: [*re.findall(r"[^\x20\x09-\x0D]+", normal(r["text"])), None] for r in docs.collect()}
     counts = Counter(t for i, ts in tokens.items() if i % 3 != 1 for t in ts)
     total = sum(counts.values())
-    for row in context_tree.score_texts(docs, held, group_col="lang").collect():
+    for row in context_tree.score_texts(docs, held).collect():
         own = tokens[row["doc_id"]]
         base = sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own)
         assert row["base_score"] == pytest.approx(base)
@@ -160,22 +161,24 @@ def test_base_score_equals_brute_force(spark, odd):
         assert row["score"] < 0
 
 
+def spelled(texts, depth=context_tree.DEPTH):
+    return context_tree.spell(*text_bytes(pa.array(texts)), depth)
+
+
 def test_context_tree_is_a_distribution():
-    words = [b"banana ", b"bandana ", b"an "]
-    spelling = np.frombuffer(b"".join(words), np.uint8)
-    grams, _ = context_tree.spell(spelling, np.array([len(w) for w in words]))
-    depth, gram, n = [], [], []
-    for d in range(4):
-        values, counts = np.unique(grams & context_tree.mask(d + 1), return_counts=True)
-        depth += [d] * len(values)
-        gram += values.tolist()
-        n += counts.tolist()
-    tree = context_tree.fit_tree(np.array(depth), np.array(gram, np.uint64), np.array(n), 3)
-    for context in (b"   ", b"ban", b"xyz"):
+    grams, n = np.unique(spelled(["banana bandana an"], 3)[0], return_counts=True)
+    tree = context_tree.fit_tree(grams, n, 3)
+    for context in (b"   ", b"ban", b"xyz", b"a b"):
         before = np.uint64(int.from_bytes(context, "big") << 8)
         assert (10 ** tree.log10(before | np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1)
 
 
+def test_preceding_words_count(spark):
+    texts = ["red fox, old oak, red fox, old oak"] * 20 + ["red fox, old oak", "red oak, old fox"]
+    rows = context_tree.score_texts(frame(spark, texts), F.col("doc_id") >= 20).where("held_out").orderBy("doc_id").collect()
+    assert rows[0]["score"] > rows[1]["score"] + 1
+
+
 def test_nearest_with_ties_and_unusable_vectors(spark):
     random_vectors = np.random.default_rng(2).normal(size=(300, 8))
     vectors = [list(map(float, v)) for v in random_vectors] + [list(map(float, random_vectors[0]))] * 30
@@ -308,7 +311,7 @@ def test_empty_tables(spark):
     assert fuse_dedup.deduplicate(none).count() == 0
     assert fuse_dedup.drop_duplicates(none).count() == 0
     assert overlap_join.similar_texts(none).count() == 0
-    assert context_tree.score_texts(none, F.lit(False), "lang").count() == 0
+    assert context_tree.score_texts(none, F.lit(False)).count() == 0
     assert projection_forest.nearest(vectors, F.lit(True)).count() == 0
     assert toxicity.drop_toxic(none, *toxicity.fit_toxicity(none, labels)).count() == 0
     assert additive_quality.score_quality(none, additive_quality.fit_quality(none, labels)).count() == 0
