@@ -179,6 +179,14 @@ def test_preceding_words_count(spark):
     assert rows[0]["score"] > rows[1]["score"] + 1
 
 
+def test_every_counted_context_is_kept(spark):
+    texts = ["common words " * 2000, "a rare ßpelling", "", None]
+    blocks = context_tree.text_blocks(frame(spark, texts), F.lit(False))
+    rows = context_tree.count_grams(blocks, 3).collect()
+    found = {g: n for r in rows for g, n in zip(context_tree.unpack_keys(r["grams"]), context_tree.unsqueeze(r["counts"]), strict=True)}
+    assert found == dict(zip(*np.unique(spelled(texts)[0], return_counts=True), strict=True))
+
+
 def test_nearest_with_ties_and_unusable_vectors(spark):
     random_vectors = np.random.default_rng(2).normal(size=(300, 8))
     vectors = [list(map(float, v)) for v in random_vectors] + [list(map(float, random_vectors[0]))] * 30
