@@ -187,6 +187,15 @@ def test_every_counted_context_is_kept(spark):
     assert found == dict(zip(*np.unique(spelled(texts)[0], return_counts=True), strict=True))
 
 
+def test_scores_do_not_depend_on_blocks(spark):
+    docs = frame(spark, ["the cat sat", "the dog sat", "the cat ran off"] * 10)
+    one, many = (
+        [r["score"] for r in context_tree.score_texts(d, F.col("doc_id") % 7 == 2).orderBy("doc_id").collect()]
+        for d in (docs.coalesce(1), docs.repartition(6))
+    )
+    assert one == pytest.approx(many)
+
+
 def test_nearest_with_ties_and_unusable_vectors(spark):
     random_vectors = np.random.default_rng(2).normal(size=(300, 8))
     vectors = [list(map(float, v)) for v in random_vectors] + [list(map(float, random_vectors[0]))] * 30
