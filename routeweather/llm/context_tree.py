@@ -353,7 +353,9 @@ def top_of_tree(grams: DataFrame) -> ContextTree:
     parts = grams.select("roots").mapInPandas(run, "key long, zeros double, ones double, weighted double")
     nodes = parts.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "weighted"))).toPandas()
     # All nodes are their own only child here, so the level above takes them as they are.
-    below = Level(nodes["key"].to_numpy(np.int64).view(np.uint64), *(nodes[c].to_numpy(float) for c in ("zeros", "ones", "weighted")), np.ones(len(nodes)))
+    keys = nodes["key"].to_numpy(np.int64).view(np.uint64)
+    sums = (nodes[c].to_numpy(float) for c in ("zeros", "ones", "weighted"))
+    below = Level(keys, *sums, np.ones(len(nodes)))
     return NO_TREE.deepen(levels_up(level_above(below, SHARED - 1), SHARED - 1, 0))
 
 
