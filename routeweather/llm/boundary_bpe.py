@@ -30,7 +30,8 @@ from routeweather.llm.corpus import read_table, slices
 from routeweather.llm.word_arrays import HashIndex, spread, text_bytes, word_hashes, word_spans
 
 VOCABULARY = "word_bpe_49k.json"
-# Encoded words, and slots for encoded chunks, that a worker keeps; when full, it starts afresh.
+# Encoded words, and slots for encoded chunks, that a worker keeps; when full, it starts afresh
+# with the next texts.  One text with more chunks than that gets all the slots it needs.
 KEPT_WORDS = 150_000
 KEPT_CHUNKS_BITS = 21
 
@@ -239,7 +240,8 @@ def encode_documents(
     """Encode and decode every whole text: id, ids (binary), decoded.
 
     `ids` holds little-endian unsigned 32-bit integers.  A NULL or empty text
-    has no ids and decodes to empty text.  Rows map one to one, so repeated
+    has no ids and decodes to empty text.  A very long text is encoded whole, in
+    memory that grows with its distinct words.  Rows map one to one, so repeated
     rows and NULL ids come back as they are; other columns are not read.
     """
     path = vocabulary_path(path)

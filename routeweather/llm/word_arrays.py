@@ -84,14 +84,17 @@ def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class HashIndex:
-    """Numbers 64-bit keys in the order in which they are added; an open-addressing table."""
+    """Numbers 64-bit keys in the order in which they are added; an open-addressing table that grows."""
 
     def __init__(self, bits: int):
+        self.size = 0
+        self._make_room(bits)
+
+    def _make_room(self, bits: int) -> None:
         self._keys = np.zeros(1 << bits, np.uint64)
         self._numbers = np.zeros(1 << bits, np.int32)
         self._shift = np.uint64(64 - bits)
         self._last = (1 << bits) - 1
-        self.size = 0
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * _MULTIPLIER) >> self._shift).astype(np.int64)
@@ -112,6 +115,14 @@ class HashIndex:
         """Add distinct new keys."""
         numbers = np.arange(self.size, self.size + len(keys), dtype=np.int32)
         self.size += len(keys)
+        if 4 * self.size > 3 * len(self._keys):
+            used = np.flatnonzero(self._keys)
+            keys = np.concatenate([self._keys[used], keys])
+            numbers = np.concatenate([self._numbers[used], numbers])
+            self._make_room(int(2 * self.size).bit_length())
+        self._place(keys, numbers)
+
+    def _place(self, keys: np.ndarray, numbers: np.ndarray) -> None:
         slots = self._slots(keys)
         while len(keys):
             free = np.flatnonzero(self._keys[slots] == 0)
