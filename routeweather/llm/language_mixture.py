@@ -28,10 +28,13 @@ _FOLDED = np.array(
 )
 
 
-def trigrams(data: np.ndarray) -> np.ndarray:
-    """The bucket of the trigram that starts at each byte but the last eight."""
+def trigrams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bucket of the trigram that starts at each byte of the texts; two blanks follow every text."""
     x = _FOLDED[data]
-    gram = (x[:-8] << np.uint32(16)) | (x[1:-7] << np.uint32(8)) | x[2:-6]
+    second, third = x[1:-7].copy(), x[2:-6].copy()
+    ends = bounds[1:][np.diff(bounds) > 0]
+    second[ends - 1] = third[ends - 1] = third[np.maximum(ends - 2, 0)] = 32
+    gram = (x[:-8] << np.uint32(16)) | (second << np.uint32(8)) | third
     return (gram * np.uint32(2654435761)) >> np.uint32(32 - GRAM_BITS)
 
 
@@ -45,7 +48,7 @@ def gram_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text")
         totals: dict[str, np.ndarray] = {}
         for rows in slices(batches):
             data, bounds = text_bytes(rows.column(1))
-            grams = trigrams(data)
+            grams = trigrams(data, bounds)
             codes = rows.column(0).dictionary_encode()
             code = np.repeat(codes.indices.to_numpy(), np.diff(bounds))
             size = 1 << GRAM_BITS
@@ -140,7 +143,7 @@ def identify_languages(
             n, known = rows.num_rows, has_letter(rows.column(1)) & bool(langs)
             data, bounds = text_bytes(rows.column(1))
             owner = np.repeat(np.arange(n), np.diff(bounds))
-            keys, counts = np.unique((owner << GRAM_BITS) | trigrams(data), return_counts=True)
+            keys, counts = np.unique((owner << GRAM_BITS) | trigrams(data, bounds), return_counts=True)
             doc, gram = keys >> GRAM_BITS, keys & ((1 << GRAM_BITS) - 1)
             shares = infer_mixtures(model.value, doc, gram, counts, n) if langs else np.zeros((n, 1))
             top = shares.argmax(axis=1)

@@ -75,6 +75,17 @@ def test_encoding_random_characters():
         assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_a_text_with_more_words_than_slots_equals_the_library(monkeypatch):
+    monkeypatch.setattr(boundary_bpe, "KEPT_CHUNKS_BITS", 6)
+    path = boundary_bpe.vocabulary_path()
+    bpe, library = boundary_bpe.BoundaryEncoder(path), Tokenizer.from_file(path)
+    texts = [" ".join(f"w{i}x{i * i}" for i in range(n)) for n in (20, 3000, 5, 70)]
+    for part in (texts, texts[::-1]):
+        ids, bounds = bpe.encode(pa.array(part))
+        want = [library.encode(text, add_special_tokens=False).ids for text in part]
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == want
+
+
 def test_packing_covers_every_token_once(spark, odd):
     docs = odd.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     packed = binary_packing.pack_documents(docs, longest=256).collect()
@@ -275,6 +286,23 @@ def test_languages_and_mixtures(spark):
     assert {r["lang_pred"] for r in none.collect()} == {"und"}
 
 
+def test_languages_do_not_depend_on_other_rows(spark):
+    words = {"en": "the old dog and the thing", "de": "der und die das nicht ist er", "og": "og og d dog"}
+    docs = frame(spark, list(words.values()) * 5, list(words) * 5)
+    model = language_mixture.fit_languages(docs)
+    texts = ["d", "er", "og", "di", "", "the", "d er"]
+
+    def predicted(order):
+        asked = frame(spark, [texts[i] for i in order]).coalesce(1)
+        found = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language_mixture.identify_languages(asked, *model).collect()}
+        return {texts[i]: found[n] for n, i in enumerate(order)}
+
+    together = predicted(range(len(texts)))
+    assert predicted(range(len(texts))[::-1]) == together
+    for i, text in enumerate(texts):
+        assert predicted([i]) == {text: together[text]}
+
+
 def test_identity_terms_do_not_count_as_toxic(spark):
     random.seed(1)
     filler = [f"{a}{b}" for a in "bcdfg" for b in "aeiou"]
