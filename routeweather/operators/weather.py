@@ -30,7 +30,7 @@ from routeweather.functions.numbers import (
     array_element,
     parse_measure,
 )
-from routeweather.operators.nested import date_series, explode_stations, flatten_structs
+from routeweather.operators.nested import date_series, explode_series, flatten_structs
 from routeweather.sources.responses import STATUS_OK, parse_bodies
 
 
@@ -43,18 +43,23 @@ def station_entries(responses: DataFrame) -> DataFrame:
     Columns: response_id, sdate, fetched_at, station_pos (index in the data
     array, from 0), meta (struct) and series (array of day arrays).
 
-    Each body is parsed once, inside the generator: a body without a data
-    array gives no rows, and only text that is not a JSON object is
-    filtered out beforehand (a cheap key scan that reaches the scan node).
+    Which bodies are usable is decided by `parse_bodies` alone.  Each element is
+    read by itself: one that is not an object gives a row of NULLs and leaves
+    its neighbours alone.
     """
-    objects = responses.where(F.json_object_keys("body").isNotNull()).select(
+    usable = parse_bodies(responses).select("response_id", "sdate", "fetched_at", "stations")
+    # An outer explode, since for the other kind Spark parses each body once more to filter it.
+    entries = explode_series(usable, "stations", position="station_pos", alias="station").where(
+        F.col("station_pos").isNotNull()
+    )
+    entry = schemas.STATION_ENTRY.simpleString()
+    return entries.select(
         "response_id",
         "sdate",
         "fetched_at",
-        F.from_json(F.col("body"), schemas.RESPONSE_BODY).getField("data").alias("data"),
-    )
-    stations = explode_stations(objects, "data", position="station_pos", alias="station")
-    return stations.select(
+        "station_pos",
+        F.try_variant_get("station", "$", entry).alias("station"),
+    ).select(
         "response_id",
         "sdate",
         "fetched_at",
@@ -293,7 +298,10 @@ def response_coverage(responses: DataFrame) -> DataFrame:
     ok = F.col("status") == STATUS_OK
     none = F.array().cast("array<string>")
     present = F.flatten(
-        F.transform(F.col("parsed.data"), lambda st: F.coalesce(station_codes(st.getField("meta").getField("sids")), none))
+        F.transform(
+            "stations",
+            lambda station: F.coalesce(station_codes(F.try_variant_get(station, "$.meta.sids", "array<string>")), none),
+        )
     )
     requested = F.split(F.col("request_sids"), ",")
     missing = F.array_join(

@@ -6,7 +6,7 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeweather.operators import analysis, approx, graph, models
+from routeweather.operators import analysis, approx, effects, graph, models
 from routeweather.plans.study import Study
 from routeweather.workspace import fresh_dir
 
@@ -120,3 +120,9 @@ def cancellation_forecast(
 def airport_weather_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports grouped by seasonal precipitation and delay profiles."""
     return models.cluster_airports(Study(spark, data_dir).fact())
+
+
+def controlled_precip_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an inch of precipitation at either airport adds to a flight's delay, all else being equal."""
+    study = Study(spark, data_dir, persist_clean=False)
+    return effects.precip_effect(study.clean, study.precip)

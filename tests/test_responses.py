@@ -106,6 +106,29 @@ def test_response_coverage(spark):
     assert got == {"AAA,BBB,CCC": (2, 1, 2, "BBB,CCC"), "DDD": (1, 0, None, None)}
 
 
+def test_every_reader_of_bodies_agrees_on_usable_ones(spark):
+    # Made-up bodies: text after the object, and elements that are no objects around a good station.
+    station = '{"meta": {"uid": 1, "sids": ["AAA 3"]}, "data": [["0.1"], ["0.2"]]}'
+    trailing = responses_frame(spark, [f'{{"data": [{station}]}} trailing', f'{{"data": [{station}]}}{{}}'])
+    for read in (weather.station_observations, weather.response_stations, weather.station_series_days, weather.flatten_bodies):
+        assert read(trailing).count() == 0
+    assert [(r.ok_fetches, r.codes_missing) for r in weather.response_coverage(trailing).collect()] == [(0, None)]
+
+    mixed = responses_frame(spark, [(f'{{"data": [5, {station}, null, "x"]}} \n', {"request_sids": "AAA,BBB"})])
+    assert [(r.date, r.pcpn) for r in weather.station_observations(mixed).orderBy("date").collect()] == [
+        (D(2016, 12, 31), 0.1), (D(2017, 1, 1), 0.2)
+    ]
+    rows = weather.response_stations(mixed).orderBy("position").collect()
+    assert [(r.position, r.uid, r.sids_text, r.n_days) for r in rows] == [
+        (0, None, "", 0), (1, 1, "AAA 3", 2), (2, None, "", 0), (3, None, "", 0)
+    ]
+    days = weather.station_series_days(mixed).orderBy("station_pos", "i").collect()
+    assert [(r.station_pos, r.i, r.value) for r in days] == [
+        (0, None, None), (1, 0, "0.1"), (1, 1, "0.2"), (2, None, None), (3, None, None)
+    ]
+    assert [(r.ok_fetches, r.codes_missing) for r in weather.response_coverage(mixed).collect()] == [(1, "BBB")]
+
+
 def test_scan_json_documents(spark, scratch):
     import os
 
