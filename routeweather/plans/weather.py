@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from routeweather.operators import weather
 from routeweather.plans.study import Study
 from routeweather.sources import requests as planner
 from routeweather.sources import responses as bodies
+from routeweather.sources.fetch import fetch_responses, land_responses
 from routeweather.workspace import fresh_dir
 
 # Endpoint of the multi-station precipitation service used when planning.
@@ -101,15 +104,17 @@ def fetch_and_land(
     base_url: str = DEFAULT_SERVICE_URL,
     landing: str | None = None,
     partitions: int = 8,
+    route: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Plan requests for the clean flights' airports, fetch them on the
     executors and land each body once; returns the landed responses.
 
-    `partitions` caps the number of concurrent calls to the service.
+    `partitions` caps the number of concurrent calls to the service.  `route` may
+    rewrite the planned requests, for example to send them through a proxy.
     """
-    from routeweather.sources.fetch import fetch_responses, land_responses
-
     requests = station_requests(spark, data_dir, base_url)
+    if route:
+        requests = route(requests)
     fetched = fetch_responses(requests, fetcher, partitions=partitions)
     return land_responses(spark, fetched, landing or fresh_dir(spark, "landed_responses"))
 
