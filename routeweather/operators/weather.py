@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +29,9 @@ from routeweather.functions.numbers import (
     parse_measure,
 )
 from routeweather.operators.nested import date_series, explode_series, flatten_structs
+from routeweather.operators.nearest import nearest_of_day
 from routeweather.sources.responses import STATUS_OK, parse_bodies
-
-
-EARTH_RADIUS_KM = 6371.0
+from routeweather.workspace import ensure_checkpoint_dir
 
 
 def station_entries(responses: DataFrame) -> DataFrame:
@@ -208,19 +205,11 @@ def airport_day_precip(observations: DataFrame) -> DataFrame:
     )
 
 
-def fill_missing_precip(
-    observations: DataFrame, start: str | dt.date, end: str | dt.date
-) -> DataFrame:
-    """Every station's days from `start` to `end`, missing ones filled from the nearest station.
-
-    A day without an observation, or with the measurement absent or 'M', takes
-    the value of the nearest station that measured on that day (ties: smaller
-    uid); `donor` and `distance_km` say which.  Filled values are not passed on.
-    Stations without coordinates neither give nor take.  Name and place are
-    those of a station's latest observation.
+def station_calendar(observations: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """Every station's days from `start` to `end`: uid, date, faa, long, lat, pcpn, missing.
 
-    The stations of one day are compared in one task; their number does not grow
-    with the length of the record, and distances are held for a block at a time.
+    A day is missing without an observation or with the measurement absent or 'M'.
+    Code and place are those of a station's latest observation.
     """
     stations = observations.groupBy("uid").agg(
         F.max_by(F.struct("faa", "long", "lat"), "date").alias("place")
@@ -230,32 +219,33 @@ def fill_missing_precip(
     )
     measured = observations.select("uid", "date", "pcpn", "pcpn_raw")
     missing = F.col("pcpn_raw").isNull() | (F.col("pcpn_raw") == "M")
-    rows = days.join(measured, ["uid", "date"], "left").withColumn("missing", missing).drop("pcpn_raw")
-    return rows.groupBy("date").applyInPandas(
-        _fill_day, "uid long, date date, faa string, pcpn double, donor long, distance_km double"
+    return days.join(measured, ["uid", "date"], "left").withColumn("missing", missing).drop("pcpn_raw")
+
+
+def fill_missing_precip(
+    observations: DataFrame, start: str | dt.date, end: str | dt.date
+) -> DataFrame:
+    """Every station's days from `start` to `end`, missing ones filled from the nearest station.
+
+    A missing day takes the value of the nearest station that measured on that day
+    (ties: smaller uid); `donor` and `distance_km` say which.  Filled values are not
+    passed on.  Stations without coordinates neither give nor take.
+    """
+    ensure_checkpoint_dir(observations.sparkSession)
+    days = station_calendar(observations, start, end).checkpoint()
+    measured = days.where(F.col("pcpn").isNotNull())
+    nearest = nearest_of_day(days.where("missing"), measured)
+    given = measured.select("date", F.col("uid").alias("donor"), F.col("pcpn").alias("given"))
+    return (
+        days.join(nearest, ["uid", "date"], "left")
+        .join(given, ["donor", "date"], "left")
+        .select("uid", "date", "faa", F.coalesce("given", "pcpn").alias("pcpn"), "donor", "distance_km")
     )
 
 
-def _fill_day(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("uid", ignore_index=True)
-    located = rows["long"].notna() & rows["lat"].notna()
-    takers = np.flatnonzero(located & rows["missing"])
-    donors = np.flatnonzero(located & rows["pcpn"].notna())
-    donor = pd.Series(pd.NA, index=rows.index, dtype="Int64")
-    distance = np.full(len(rows), np.nan)
-    filled = rows["pcpn"].to_numpy(copy=True)
-    long, lat = np.radians(rows["long"].to_numpy(float)), np.radians(rows["lat"].to_numpy(float))
-    for first in range(0, len(takers) if len(donors) else 0, 1024):
-        block = takers[first : first + 1024]
-        a, b = lat[block, None], lat[None, donors]
-        half = np.sin((a - b) / 2) ** 2 + np.cos(a) * np.cos(b) * np.sin((long[block, None] - long[None, donors]) / 2) ** 2
-        km = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(half, 1)))
-        nearest = km.argmin(axis=1)
-        given = donors[nearest]
-        distance[block] = km[np.arange(len(block)), nearest]
-        filled[block] = rows["pcpn"].to_numpy()[given]
-        donor.iloc[block] = rows["uid"].to_numpy()[given]
-    return rows[["uid", "date", "faa"]].assign(pcpn=filled, donor=donor, distance_km=distance)
+def missing_days_by_code(observations: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """faa, date: the days from `start` to `end` that a station with that code is missing, each once."""
+    return station_calendar(observations, start, end).where("missing").select("faa", "date").distinct()
 
 
 def restrict_stations(observations: DataFrame, codes: DataFrame, code_col: str = "faa") -> DataFrame:

@@ -123,3 +123,10 @@ def station_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days without a usable measurement per station, for re-fetching."""
     study = Study(spark, data_dir)
     return weather.station_day_gaps(study.observations, study.start, study.end)
+
+
+def weather_refetch_plan(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_SERVICE_URL) -> DataFrame:
+    """Requests that fetch every missing day of every airport code again."""
+    study = Study(spark, data_dir)
+    missing = weather.missing_days_by_code(study.observations, study.start, study.end)
+    return planner.refetch_requests(missing, base_url)

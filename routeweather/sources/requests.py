@@ -28,6 +28,19 @@ def window_starts(start: str | dt.date, end: str | dt.date, window_days: int) ->
     )
 
 
+def request_url(base_url: str, codes: str) -> F.Column:
+    """The address that asks for the days `sdate` to `edate` of the codes in column `codes`."""
+    return F.concat(
+        F.lit(base_url + "?sdate="),
+        F.date_format("sdate", "yyyy-MM-dd"),
+        F.lit("&edate="),
+        F.date_format("edate", "yyyy-MM-dd"),
+        F.lit(f"&elems={REQUEST_ELEMENTS}&sids="),
+        F.col(codes),
+        F.lit(f"&output={REQUEST_OUTPUT}&meta={REQUEST_META}"),
+    )
+
+
 def station_requests(
     codes: DataFrame,
     start: str | dt.date,
@@ -62,13 +75,30 @@ def station_requests(
     windows = batches.select(
         "batch", "sids", F.explode(window_starts(start, end, window_days)).alias("sdate")
     ).withColumn("edate", F.least(F.date_add("sdate", window_days - 1), end_date))
-    url = F.concat(
-        F.lit(base_url + "?sdate="),
-        F.date_format("sdate", "yyyy-MM-dd"),
-        F.lit("&edate="),
-        F.date_format("edate", "yyyy-MM-dd"),
-        F.lit(f"&elems={REQUEST_ELEMENTS}&sids="),
-        F.col("sids"),
-        F.lit(f"&output={REQUEST_OUTPUT}&meta={REQUEST_META}"),
-    )
-    return windows.select("batch", "sdate", "edate", "sids", url.alias("url"))
+    return windows.select("batch", "sdate", "edate", "sids", request_url(base_url, "sids").alias("url"))
+
+
+def refetch_requests(missing: DataFrame, base_url: str, window_days: int = 7) -> DataFrame:
+    """The fewest requests of one code and at most `window_days` days that cover all of `missing` (faa, date).
+
+    A code's first request starts on its earliest missing day, each further one on
+    the earliest day that is not yet covered, and each ends on the last missing day
+    within its reach.  Any other plan must have a request for each of these first
+    days, since no two of them fit into one.
+
+    Output: faa, sdate, edate, missing_days, url.  A code's days are handled together;
+    there are never more of them than days in the period.
+    """
+    window = "struct<sdate:date,edate:date,missing_days:int>"
+
+    def cover(windows: F.Column, day: F.Column) -> F.Column:
+        last = F.try_element_at(windows, F.lit(-1))
+        inside = day < F.date_add(last["sdate"], window_days)
+        longer = F.struct(last["sdate"], day, last["missing_days"] + 1).cast(window)
+        rest = F.slice(windows, 1, F.greatest(F.size(windows) - 1, F.lit(0)))
+        new = F.struct(day, day, F.lit(1)).cast(window)
+        return F.when(inside, F.array_append(rest, longer)).otherwise(F.array_append(windows, new))
+
+    days = missing.where(F.col("faa").isNotNull()).groupBy("faa").agg(F.sort_array(F.collect_set("date")).alias("days"))
+    windows = F.aggregate("days", F.array().cast(f"array<{window}>"), cover)
+    return days.select("faa", F.inline(windows)).withColumn("url", request_url(base_url, "faa"))
