@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeweather.operators import analysis, approx, effects, graph, models
+from routeweather.operators import analysis, approx, effects, graph, inbound, incremental, models
 from routeweather.plans.study import Study
 from routeweather.workspace import fresh_dir
 
@@ -126,3 +129,23 @@ def controlled_precip_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an inch of precipitation at either airport adds to a flight's delay, all else being equal."""
     study = Study(spark, data_dir, persist_clean=False)
     return effects.precip_effect(study.clean, study.precip)
+
+
+def inbound_delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight's latest version with the delay of the carrier's last arrival at its airport."""
+    return inbound.inbound_delays(incremental.latest_versions(Study(spark, data_dir).clean))
+
+
+def stored_delay_quantiles(
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[tuple[str, str]] = (
+        ("2016-07-04", "2017-01-15"), ("2016-12-01", "2017-02-28"), ("2017-01-01", "2017-03-31"),
+    ),
+) -> DataFrame:
+    """Delay quantiles of several periods, all answered from one stored table of daily summaries."""
+    path = fresh_dir(spark, "delay_summaries")
+    clean = Study(spark, data_dir, persist_clean=False).clean
+    approx.route_day_delay_summaries(clean).sortWithinPartitions("fl_date").write.parquet(path)
+    stored = spark.read.parquet(path)
+    return reduce(DataFrame.unionByName, [approx.period_delay_quantiles(stored, *period) for period in periods])

@@ -130,3 +130,8 @@ def weather_refetch_plan(spark: SparkSession, data_dir: str, base_url: str = DEF
     study = Study(spark, data_dir)
     missing = weather.missing_days_by_code(study.observations, study.start, study.end)
     return planner.refetch_requests(missing, base_url)
+
+
+def response_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that weather bodies really hold, with types and counts."""
+    return bodies.audit_fields(Study(spark, data_dir).weather_responses)

@@ -88,13 +88,11 @@ STATION_ENTRY = T.StructType(
     ]
 )
 
+# The body of a good response: a data array of stations.
+RESPONSE_DATA = T.StructType([T.StructField("data", T.ArrayType(STATION_ENTRY))])
+
 # A whole response body: a data array of stations, or an error message.
-RESPONSE_BODY = T.StructType(
-    [
-        T.StructField("data", T.ArrayType(STATION_ENTRY)),
-        T.StructField("error", T.StringType()),
-    ]
-)
+RESPONSE_BODY = T.StructType([*RESPONSE_DATA, T.StructField("error", T.StringType())])
 
 OBSERVATIONS = T.StructType(
     [

@@ -47,3 +47,24 @@ def test_staged_table_checks(spark):
     assert got[("flights", "not_empty")] == (0, True)
     assert got[("dates", "not_empty")] == (1, False)
     assert ("airports", "key_unique") not in got and ("dates", "length") not in got
+
+
+def test_reconcile_finds_planted_differences(spark):
+    schema = "day date, origin string, n int, value float"
+    days = [D(2017, 1, d) for d in range(1, 9)]
+    # Made-up rows, one without a day and one without a value.
+    staged = [(day, code, i, i / 3) for i, day in enumerate(days) for code in ("AAA", "BBB")] + [(None, "AAA", 1, 1.0), (days[0], None, 1, None)]
+    loaded = [r for r in staged if r[:2] != (days[1], "AAA")]
+    loaded += [(days[2], "BBB", 2, 2 / 3)] * 2 + [(D(2020, 1, 1), "AAA", 1, 1.0), (None, "aaa", 1, 1.0)]
+    loaded = [(*r[:2], r[2], None) if r[:2] == (days[4], "AAA") else r for r in loaded]
+    left, right = (spark.createDataFrame(rows, schema) for rows in (staged, loaded))
+    got = {tuple(r) for r in quality.reconcile(left, right, ["day", "origin"], "day").collect()}
+    assert got == {
+        (days[1], "AAA", 1, 0, "lost"), (days[2], "BBB", 1, 3, "repeated"), (D(2020, 1, 1), "AAA", 0, 1, "foreign"),
+        (None, "aaa", 0, 1, "foreign"), (days[4], "AAA", 1, 1, "altered"),
+    }
+    assert quality.reconcile(left, left, ["day", "origin"], "day").count() == 0
+    # Values may change places between rows and still be found.
+    swapped = spark.createDataFrame([(days[0], "AAA", 1, 2.0), (days[0], "BBB", 2, 1.0)], schema)
+    other = spark.createDataFrame([(days[0], "AAA", 2, 1.0), (days[0], "BBB", 1, 2.0)], schema)
+    assert quality.reconcile(swapped, other, ["day", "origin"], "day").count() == 2

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from routeweather.operators import weather
-from routeweather.sources.responses import classify_responses
+from routeweather.sources.responses import audit_fields, classify_responses
 from tests.fixtures import GOLDEN_BODY, responses_frame
 
 D = dt.date
@@ -129,6 +129,31 @@ def test_every_reader_of_bodies_agrees_on_usable_ones(spark):
     assert [(r.ok_fetches, r.codes_missing) for r in weather.response_coverage(mixed).collect()] == [(1, "BBB")]
 
 
+def test_field_audit_counts_every_value(spark):
+    # Made-up bodies with undeclared, retyped and deeply nested values; the invalid one doesn't count.
+    bodies = [
+        '{"data": [{"meta": {"uid": 1, "ll": [1, 2.5], "Uid": "x"}, "data": [["0.1"], []]}, 5, null]}',
+        '{"data": [{"meta": {"uid": "\\u0031", "new": {"a": [[true]], "b": {}}}}], "error": null}',
+        '{"data": [{"meta": {"uid": 2}}]} trailing',
+        "{}",
+        None,
+    ]
+    got = {(r.path, r.type): (r.n_values, r.n_bodies, r.declared) for r in audit_fields(responses_frame(spark, bodies)).collect()}
+    assert got == {
+        ("data", "array"): (2, 2, True),
+        ("data[]", "object"): (2, 2, True), ("data[]", "number"): (1, 1, True), ("data[]", "null"): (1, 1, True),
+        ("data[].meta", "object"): (2, 2, True),
+        ("data[].meta.uid", "number"): (1, 1, True), ("data[].meta.uid", "string"): (1, 1, True),
+        ("data[].meta.Uid", "string"): (1, 1, False),
+        ("data[].meta.ll", "array"): (1, 1, True), ("data[].meta.ll[]", "number"): (2, 1, True),
+        ("data[].data", "array"): (1, 1, True), ("data[].data[]", "array"): (2, 1, True),
+        ("data[].data[][]", "string"): (1, 1, True),
+        ("data[].meta.new", "object"): (1, 1, False), ("data[].meta.new.a", "array"): (1, 1, False),
+        ("data[].meta.new.a[]", "array"): (1, 1, False), ("data[].meta.new.a[][]", "boolean"): (1, 1, False),
+        ("data[].meta.new.b", "object"): (1, 1, False), ("error", "null"): (1, 1, False),
+    }
+
+
 def test_scan_json_documents(spark, scratch):
     import os
 
