@@ -19,7 +19,6 @@ from routeweather.llm.labels import MAX_TRAINING_ROWS, labelled_sample
 from routeweather.llm.word_arrays import text_bytes, word_hashes, word_spans
 
 THRESHOLD = 0.3
-MAX_WORDS = 4096
 # Standard deviations by which a word must be more frequent in toxic texts to enter the model.
 MIN_Z = 5.0
 
@@ -60,8 +59,8 @@ def term_hashes(terms) -> np.ndarray:
     return distinct_words(pa.array(terms, pa.string()))[1]
 
 
-def telling_words(sample: DataFrame, max_words: int = MAX_WORDS) -> np.ndarray:
-    """Hashes of the words that are clearly more frequent in toxic texts, the clearest first."""
+def telling_words(sample: DataFrame) -> np.ndarray:
+    """Hashes of all words that are clearly more frequent in toxic texts, in no order."""
 
     def run(batches):
         for rows in slices(batches):
@@ -80,8 +79,7 @@ def telling_words(sample: DataFrame, max_words: int = MAX_WORDS) -> np.ndarray:
         F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")
     )
     z = (F.col("n_toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
-    best = counted.select("word", z.alias("z")).where(F.col("z") >= MIN_Z).orderBy(F.desc("z"), "word")
-    return best.limit(max_words).toPandas()["word"].to_numpy(np.int64).view(np.uint64)
+    return counted.where(z >= MIN_Z).select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64)
 
 
 def fit_logistic(
