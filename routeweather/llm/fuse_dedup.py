@@ -169,7 +169,8 @@ def merge_batch(snapshot: DataFrame, batch: DataFrame, keys_per_filter: int = KE
     Both are tables as `buckets` makes them.  Only texts of the batch that
     pass the snapshot's filters are joined with it.
     """
-    n_filters = max(1, -(-snapshot.count() // keys_per_filter))
+    # At least enough filters for all cores.
+    n_filters = max(2 * snapshot.sparkSession.sparkContext.defaultParallelism, -(-snapshot.count() // keys_per_filter))
     screened = screen(batch, build_filters(snapshot, n_filters), n_filters)
     columns = ["digest", "n_bytes", "key", "keep_id", "group_size"]
     known = screened.where("maybe_known").select(
@@ -189,18 +190,17 @@ def merge_batch(snapshot: DataFrame, batch: DataFrame, keys_per_filter: int = KE
 def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id, keep_id, group_size, kept, digest for every row: of equal texts the largest id stays.
 
-    The half of the rows with the smaller ids is taken as the snapshot, the
-    other as the incoming batch; the result doesn't depend on where they are
-    divided.  NULL ids belong to the snapshot and stay only if no equal text
-    has an id.  If one row is there several times with the id that stays, all
+    About half of the rows, by the hash of their ids, is taken as the snapshot, the
+    other as the incoming batch; the result doesn't depend on how they are
+    divided.  Ids may be of any type that can be compared; NULL stays only if no
+    equal text has an id.  If one row is there several times with the id that stays, all
     its copies are marked as kept; `drop_duplicates` keeps one.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "digests")
     text_digests(docs, id_col, text_col).write.parquet(path)
     digests = spark.read.parquet(path)
-    low, high = digests.agg(F.min(id_col), F.max(id_col)).first()
-    new = F.coalesce(F.col(id_col) > F.lit(((low or 0) + (high or 0)) // 2), F.lit(False))
+    new = F.xxhash64(id_col) % 2 == 0
     path = fresh_dir(spark, "snapshot")
     buckets(digests.where(~new), id_col).write.parquet(path)
     merged = merge_batch(spark.read.parquet(path), buckets(digests.where(new), id_col))
@@ -218,19 +218,22 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
 
     Of a row that is there several times, one stays.
     """
-    at = docs.columns.index("text")
-    schema = T.StructType([*docs.schema, T.StructField("_digest", T.BinaryType())])
+    names = docs.columns
+    at, own = names.index("text"), f"c{names.index('doc_id')}"
+    # Numbered columns, so that none can clash with those added here.
+    rows = docs.toDF(*[f"c{i}" for i in range(len(names))])
+    schema = T.StructType([*rows.schema, T.StructField("digest", T.BinaryType())])
 
     def run(batches):
         for rows in batches:
             texts = rows.column(at).cast(pa.binary()).fill_null(b"")
             digests = pa.array([digest(text.as_py()) for text in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([*rows.columns, digests], names=[*rows.schema.names, "_digest"])
+            yield pa.RecordBatch.from_arrays([*rows.columns, digests], names=schema.names)
 
-    kept = deduplicate(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_kept"))
-    stays = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_kept"))
-    rows = docs.mapInArrow(run, schema).join(kept.distinct(), stays, "left_semi")
-    return rows.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    kept = deduplicate(docs).where("kept").select(F.col("doc_id").alias("id"), F.col("digest").alias("kept"))
+    stays = F.col(own).eqNullSafe(F.col("id")) & (F.col("digest") == F.col("kept"))
+    rows = rows.mapInArrow(run, schema).join(kept.distinct(), stays, "left_semi")
+    return rows.dropDuplicates([own, "digest"]).drop("digest").toDF(*names)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
