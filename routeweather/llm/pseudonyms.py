@@ -183,24 +183,28 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[int, int, str]]
     return ("".join([*out, text[at:]]), spans) if out else (text, spans)
 
 
-def pseudonymise_documents(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """The same rows with personal values in `text_col` replaced, and `pseudonyms`: start, end, kind.
+def pseudonymise_documents(
+    docs: DataFrame, key: str, text_col: str = "text", spans_col: str | None = "pseudonyms"
+) -> DataFrame:
+    """The same rows with personal values in `text_col` replaced, and in `spans_col` their start, end and kind.
 
-    All other columns stay as they are; one that is called `pseudonyms` is
-    replaced.  Positions count characters of the new text.  A NULL text stays
+    All other columns stay as they are; one that is called like `spans_col` is
+    replaced.  Without a name for it, that column is not added.  Positions count characters of the new text.  A NULL text stays
     NULL, an empty one stays empty.
     """
-    docs = docs.drop("pseudonyms")
+    docs = docs.drop(spans_col) if spans_col else docs
     at, secret = docs.columns.index(text_col), key.encode()
-    schema = T.StructType([*docs.schema, T.StructField("pseudonyms", SPANS)])
+    schema = T.StructType([*docs.schema, *([T.StructField(spans_col, SPANS)] if spans_col else [])])
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
     def run(batches):
         for rows in slices(batches):
             done = [(None, []) if t is None else pseudonymise(t, secret) for t in rows.column(at).to_pylist()]
-            columns = [*rows.columns, pa.array([[*map(_named, s)] for _, s in done], span)]
+            columns = rows.columns
+            if spans_col:
+                columns.append(pa.array([[*map(_named, s)] for _, s in done], span))
             columns[at] = pa.array([t for t, _ in done], pa.string())
-            yield pa.RecordBatch.from_arrays(columns, names=[*rows.schema.names, "pseudonyms"])
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.mapInArrow(run, schema)
 
