@@ -36,10 +36,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal values; the number of characters follows the new text."""
-    replaced = pseudonymise_documents(docs, spark.conf.get(KEY_SETTING, UNSET_KEY))
+    replaced = pseudonymise_documents(docs, spark.conf.get(KEY_SETTING, UNSET_KEY), spans_col=None)
     if "n_chars" in docs.columns:
         replaced = replaced.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return replaced.select(docs.columns)
+    return replaced
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
