@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from routeweather.plans import tables, weather
+from routeweather.plans import analysis, tables, weather
 from routeweather.plans.study import Study
 from tests.compare import spark_rows
 
@@ -28,6 +28,12 @@ def test_set_valued_jobs_read_only_their_columns(spark, sf0001):
     assert "ReadSchema: struct<fl_date:date,origin:string,dest:string>" in plan
 
 
+@pytest.mark.parametrize("job", [analysis.precip_delay_regression, analysis.precip_delay_correlation])
+def test_lines_need_the_fact_only_once(spark, sf0001, job):
+    # One join for the precipitation at either end.
+    assert job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 2
+
+
 @pytest.mark.parametrize("job", [tables.route_weather_fact, weather.station_observations])
 def test_ansi_on_and_off_agree(spark, sf0001, job):
     key = "spark.sql.ansi.enabled"
