@@ -23,7 +23,7 @@ from routeweather.plans.study import STUDY_END, STUDY_START, Study
 from routeweather.plans.weather import DEFAULT_SERVICE_URL, write_quarantine
 from routeweather.sinks import warehouse
 from routeweather.sources.csv import scan_csv
-from routeweather.sources.fetch import Fetcher, fetch_responses, land_responses
+from routeweather.sources.fetch import Fetcher, fetch_unanswered
 from routeweather.sources.requests import station_requests
 
 
@@ -89,6 +89,7 @@ def run_etl(
     base_url: str = DEFAULT_SERVICE_URL,
     windows: tuple[str | dt.date, str | dt.date] = (STUDY_START, STUDY_END),
     partitions: int = 8,
+    calls_per_second: float | None = None,
 ) -> None:
     """Bring the days `start` to `end` from landed flights and the weather service into the warehouse.
 
@@ -111,12 +112,16 @@ def run_etl(
 
     flights = spark.read.parquet(record.stored("flights", clean_flights))
 
-    def fetch(path: str) -> None:
+    def fetch() -> str:
+        # One folder for all attempts: a later one asks only for what has no answer yet.
+        path = f"{record.root}/responses"
         requests = station_requests(star.airport_codes(flights), *windows, base_url)
         requests = requests.where((F.col("sdate") <= parse_date(end)) & (F.col("edate") >= parse_date(start)))
-        land_responses(spark, fetch_responses(route(requests) if route else requests, fetcher, partitions=partitions), path)
+        requests = route(requests) if route else requests
+        fetch_unanswered(requests, path, fetcher, partitions=partitions, calls_per_second=calls_per_second)
+        return path
 
-    responses = spark.read.schema(schemas.WEATHER_RESPONSES).parquet(record.stored("responses", fetch))
+    responses = spark.read.schema(schemas.WEATHER_RESPONSES).parquet(record.once("responses", fetch))
     study = Study(spark, None, start, end, fetched_responses=responses, weather_in_period=True)
     study.clean = study.in_range = flights
     record.stored("quarantine", lambda path: write_quarantine(spark, study, path))

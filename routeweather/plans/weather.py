@@ -10,7 +10,7 @@ from routeweather.operators import weather
 from routeweather.plans.study import Study
 from routeweather.sources import requests as planner
 from routeweather.sources import responses as bodies
-from routeweather.sources.fetch import fetch_responses, land_responses
+from routeweather.sources.fetch import fetch_unanswered
 from routeweather.workspace import fresh_dir
 
 # Endpoint of the multi-station precipitation service used when planning.
@@ -104,19 +104,21 @@ def fetch_and_land(
     base_url: str = DEFAULT_SERVICE_URL,
     landing: str | None = None,
     partitions: int = 8,
+    calls_per_second: float | None = None,
     route: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Plan requests for the clean flights' airports, fetch them on the
     executors and land each body once; returns the landed responses.
 
-    `partitions` caps the number of concurrent calls to the service.  `route` may
+    Requests that `landing` already answers are not sent again.  `partitions` caps
+    the number of concurrent calls to the service and `calls_per_second` their rate.  `route` may
     rewrite the planned requests, for example to send them through a proxy.
     """
     requests = station_requests(spark, data_dir, base_url)
     if route:
         requests = route(requests)
-    fetched = fetch_responses(requests, fetcher, partitions=partitions)
-    return land_responses(spark, fetched, landing or fresh_dir(spark, "landed_responses"))
+    landing = landing or fresh_dir(spark, "landed_responses")
+    return fetch_unanswered(requests, landing, fetcher, partitions=partitions, calls_per_second=calls_per_second)
 
 
 def station_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
