@@ -6,8 +6,10 @@ continuing at the node whose planes it is farthest on the right side of, and
 so visits the most promising leaves of the whole forest first.  The vectors in
 those leaves are compared with the query exactly.
 
-The planes are fitted on a bounded sample, every vector is indexed.  Leaves
-are groups of a shuffle, so index and search spread over the cluster.
+The planes are fitted on a bounded sample, every vector is indexed.  Leaves are
+spread over the cluster by a shuffle, and one that would be too large for a task
+is split.  A task holds one piece of a leaf and streams the queries past it, so
+every vector is sent once a tree, however many queries there are.
 """
 
 from __future__ import annotations
@@ -21,16 +23,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routeweather.llm.corpus import read_table
+from routeweather.llm.word_arrays import mix
 from routeweather.workspace import fresh_dir
 
 TREES = 4
 # Share of all leaves that a query visits.  The vectors of different trees' leaves overlap.
 VISITED_SHARE = 0.45
 SAMPLE_ROWS = 20_000
-LEAF_ROWS = 16_384
-MIN_DEPTH, MAX_DEPTH = 5, 12
-# Queries that one task compares with a leaf.
-BLOCK_QUERIES = 20_000
+# Vector components that a task holds of a leaf.
+LEAF_NUMBERS = 1 << 22
+# The sample has about 40 vectors for each of the most leaves; larger tables split their leaves.
+MIN_DEPTH, MAX_DEPTH = 5, 9
 
 
 @dataclass
@@ -104,6 +107,21 @@ def fit_forest(sample: np.ndarray, largest_norm: float, depth: int, trees: int =
     return forest
 
 
+def best_rows(asking: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[list, list]:
+    """The ids and inner products of the `k` best vectors for each query; `ids` ascend, and ties go to the smaller."""
+    found, k = ([], []), min(k, len(ids))
+    for start in range(0, len(asking), 64):
+        # Not a matrix product: equal vectors must get exactly equal scores.
+        scores = np.einsum("ij,kj->ik", asking[start : start + 64], vectors)
+        least = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k]
+        for row, limit in zip(scores, least, strict=True):
+            at = np.flatnonzero(row >= limit)
+            at = at[np.argsort(-row[at], kind="stable")[:k]]
+            found[0].append(ids[at])
+            found[1].append(row[at])
+    return found
+
+
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """id, vector (doubles) of the rows that can be compared, equal rows once.
 
@@ -127,6 +145,7 @@ def nearest(
     vector_col: str = "embedding",
     visited_share: float = VISITED_SHARE,
     trees: int = TREES,
+    leaf_numbers: int = LEAF_NUMBERS,
 ) -> DataFrame:
     """query_id, rank, vec_id, score: the `k` rows of largest inner product found for each query row.
 
@@ -147,53 +166,54 @@ def nearest(
     n_rows, largest = rows.agg(F.count(F.lit(1)), F.max(squares)).first()
     if not n_rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    depth = int(np.clip(np.ceil(np.log2(n_rows / LEAF_ROWS)), MIN_DEPTH, MAX_DEPTH))
+    leaf_rows = max(1, leaf_numbers // rows.select(F.size("vector")).first()[0])
+    depth = int(np.clip(np.ceil(np.log2(n_rows / leaf_rows)), MIN_DEPTH, MAX_DEPTH))
+    pieces = -(-n_rows // (leaf_rows << depth))
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
     forest = spark.sparkContext.broadcast(fit_forest(np.stack(sample), float(np.sqrt(largest)), depth, trees))
     asked = rows.where(is_query)
     searched = asked.groupBy("vector").agg(F.min("id").alias("query"))
-    n_blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
     n_leaves = int(np.ceil(visited_share * trees * (1 << depth)))
 
+    def place(tree, leaf, piece):
+        return ((tree << depth) + leaf) * pieces + piece
+
     def index(batches):
         for rows in batches:
             if len(rows):
                 leaf = forest.value.leaves(np.stack(rows["vector"]))
-                for t in range(leaf.shape[1]):
-                    for block in range(n_blocks):
-                        yield rows.assign(tree=t, leaf=leaf[:, t], block=block)
+                piece = (mix(rows["id"].to_numpy(np.int64).view(np.uint64)) % np.uint64(pieces)).astype(np.int64)
+                for t in range(trees):
+                    yield rows.assign(asks=False, place=place(t, leaf[:, t], piece))
 
     def route(batches):
         for rows in batches:
-            visits = [forest.value.search(np.asarray(v), n_leaves) for v in rows["vector"]]
-            out = rows.assign(visit=visits).explode("visit")
-            if len(out):
-                tree, leaf = zip(*out.pop("visit"), strict=True)
-                yield out.assign(tree=tree, leaf=leaf, block=out["query"] % n_blocks)
-
-    def compare(queries: pd.DataFrame, leaf: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(leaf):
-            return pd.DataFrame({"query": [], "ids": [], "scores": []}, dtype=object)
-        leaf = leaf.sort_values("id")
-        ids, vectors = leaf["id"].to_numpy(), np.stack(leaf["vector"])
-        found = []
-        for start in range(0, len(queries), 256):
-            asking = np.stack(queries["vector"].iloc[start : start + 256])
-            # Not a matrix product: equal vectors must get exactly equal scores.
-            scores = np.einsum("ij,kj->ik", asking, vectors)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-            found += zip(ids[best], np.take_along_axis(scores, best, axis=1), strict=True)
-        return pd.DataFrame(
-            {"query": queries["query"].to_numpy(), "ids": [f[0] for f in found], "scores": [f[1] for f in found]}
-        )
-
-    place = "tree int, leaf int, block int"
-    leaves = indexed.mapInPandas(index, f"id long, vector array<double>, {place}")
-    visits = searched.select("query", "vector").mapInPandas(route, f"query long, vector array<double>, {place}")
-    keys = ["tree", "leaf", "block"]
-    compared = visits.groupBy(keys).cogroup(leaves.groupBy(keys)).applyInPandas(
-        compare, "query long, ids array<long>, scores array<double>"
-    )
+            for start in range(0, len(rows), 256):
+                some = rows.iloc[start : start + 256]
+                visits = [forest.value.search(np.asarray(v), n_leaves) for v in some["vector"]]
+                places = [[place(t, leaf, piece) for t, leaf in v for piece in range(pieces)] for v in visits]
+                yield some.assign(asks=True, place=places).explode("place")
+
+    def compare(batches):
+        # The rows of a place come before its queries.
+        here, held = None, []
+        for rows in batches:
+            for at, group in rows.groupby("place"):
+                if at != here:
+                    here, held = at, []
+                own, asking = group[~group["asks"]], group[group["asks"]]
+                if len(own):
+                    held.append((own["id"].to_numpy(), np.stack(own["vector"])))
+                if len(asking) and held:
+                    held = [tuple(map(np.concatenate, zip(*held, strict=True)))] if len(held) > 1 else held
+                    ids, scores = best_rows(np.stack(asking["vector"]), *held[0], k + 1)
+                    yield pd.DataFrame({"query": asking["id"].to_numpy(), "ids": ids, "scores": scores})
+
+    placed = "id long, vector array<double>, asks boolean, place long"
+    leaves = indexed.mapInPandas(index, placed)
+    visits = searched.select(F.col("query").alias("id"), "vector").mapInPandas(route, placed)
+    met = leaves.unionByName(visits).repartition("place").sortWithinPartitions("place", "asks", "id")
+    compared = met.mapInPandas(compare, "query long, ids array<long>, scores array<double>")
     pairs = compared.select("query", F.explode(F.arrays_zip("ids", "scores")).alias("hit"))
     # A vector that several trees found has the same score each time.
     pairs = pairs.groupBy("query", F.col("hit.ids").alias("vec_id")).agg(F.max("hit.scores").alias("score"))

@@ -207,12 +207,13 @@ def test_scores_do_not_depend_on_blocks(spark):
     assert one == pytest.approx(many)
 
 
-def test_nearest_with_ties_and_unusable_vectors(spark):
+@pytest.mark.parametrize("leaf_numbers", [projection_forest.LEAF_NUMBERS, 40])
+def test_nearest_with_ties_and_unusable_vectors(spark, leaf_numbers):
     random_vectors = np.random.default_rng(2).normal(size=(300, 8))
     vectors = [list(map(float, v)) for v in random_vectors] + [list(map(float, random_vectors[0]))] * 30
     odd = [None, [0.0] * 8, [float("nan")] * 8, [None] * 8, [1.0], [float("inf")] * 8]
     table = spark.createDataFrame(list(enumerate(vectors + odd)), "vec_id long, embedding array<double>")
-    rows = projection_forest.nearest(table, F.col("id") % 20 == 0, k=5, visited_share=1.0).collect()
+    rows = projection_forest.nearest(table, F.col("id") % 20 == 0, k=5, visited_share=1.0, leaf_numbers=leaf_numbers).collect()
     all_vectors = np.array(vectors)
     for query in range(0, len(vectors), 20):
         scores = np.einsum("j,kj->k", all_vectors[query], all_vectors)
@@ -221,6 +222,21 @@ def test_nearest_with_ties_and_unusable_vectors(spark):
     assert {r["query_id"] for r in rows} == set(range(0, len(vectors), 20))
 
 
+def test_nearest_finds_most_at_the_default_setting(spark, sf001):
+    found = projection_forest.nearest_embeddings(spark, sf001).toPandas()
+    table = spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "embedding")
+    rows = table.dropna().toPandas().drop_duplicates("vec_id").sort_values("vec_id")
+    ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["embedding"]).astype(float)
+    hits = wanted = 0
+    for query, vector in zip(ids, vectors, strict=True):
+        if query % 20 == 0:
+            best = ids[np.argsort(-(vectors @ vector), kind="stable")]
+            best = set(best[best != query][:20])
+            hits += len(best & set(found.loc[found["query_id"] == query, "vec_id"]))
+            wanted += len(best)
+    assert hits >= 0.9 * wanted
+
+
 def test_pseudonyms_keep_formats_and_links():
     # Made-up values.
     text = "Card 4111 1111 1111 1111, born 1980-02-29 or 29.02.1980, jane.doe7@mail.example.com, 10.0.0.1, +1 (212) 555-0100."
