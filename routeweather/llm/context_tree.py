@@ -34,6 +34,8 @@ DEPTH = 5
 # Grams with the same last bytes of context are counted together.
 SHARED = 3
 BLOCK_BYTES = 8 << 20
+# Text for which there is one part of the counts, so that parts don't grow with the corpus.
+PART_BYTES = 16 << 20
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 # Closes each text; no UTF-8 text has this byte.
@@ -381,7 +383,9 @@ def gram_scores(grams: DataFrame, top: ContextTree) -> DataFrame:
     return grams.select("grams", "counts", "blocks", "asked").mapInPandas(run, ANSWER_SCHEMA)
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Score every whole text with models learned from those that are not `held_out`.
 
     Returns id, held_out, n_tokens (words and one end), n_known (those that the
@@ -394,7 +398,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     path = fresh_dir(spark, "blocks")
     text_blocks(docs, F.coalesce(held_out, F.lit(False)), id_col, text_col).write.parquet(path)
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n))).first()[0] or 0
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // part_bytes))
     path = fresh_dir(spark, "grams")
     count_grams(blocks, n_parts).write.parquet(path)
     grams = spark.read.parquet(path)
