@@ -205,6 +205,8 @@ def test_scores_do_not_depend_on_blocks(spark):
         for d in (docs.coalesce(1), docs.repartition(6))
     )
     assert one == pytest.approx(many)
+    parts = context_tree.score_texts(docs, F.col("doc_id") % 7 == 2, part_bytes=10).orderBy("doc_id").collect()
+    assert one == pytest.approx([r["score"] for r in parts])
 
 
 @pytest.mark.parametrize("leaf_numbers", [projection_forest.LEAF_NUMBERS, 40])
