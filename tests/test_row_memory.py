@@ -29,3 +29,17 @@ def test_rows_are_dealt_out_before_they_are_compared(spark, find):
 
 def test_route_days_need_no_second_shuffle(spark, sf0001):
     assert _plan(Study(spark, sf0001).route_days).count("Exchange") == 1
+
+
+def test_merge_stores_no_second_copy(spark, scratch, monkeypatch):
+    def fail(*_, **__):
+        raise AssertionError("the merged rows were stored twice")
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", fail)
+    path = f"{scratch}/merged_months"
+    first = flights_frame(spark, [ROW, (dt.date(2017, 1, 2), *ROW[1:])]).withColumn("loaded_at", F.lit(dt.datetime(2017, 2, 1)))
+    later = flights_frame(spark, [ROW[:7] + (60.0,) + ROW[8:]]).withColumn("loaded_at", F.lit(dt.datetime(2017, 3, 1)))
+    for i, batch in enumerate([first, later, first]):
+        maintenance.merge_into_month_partitions(spark, path, batch, exists=i > 0)
+    want = first.where("fl_date = '2017-01-02'").unionByName(later)
+    assert spark_rows(spark.read.parquet(path).select(*want.columns)) == spark_rows(want)
