@@ -76,7 +76,7 @@ def hub_rank(
     spark = clean.sparkSession
     ensure_checkpoint_dir(spark)
     edges = route_edges(clean).checkpoint()
-    vertices = route_vertices(clean)
+    vertices = route_vertices(edges.toDF("origin", "dest", "flights"))
     out_w = edges.groupBy(F.col("src").alias("faa")).agg(F.sum("weight").alias("out_flights"))
     in_w = edges.groupBy(F.col("dst").alias("faa")).agg(F.sum("weight").alias("in_flights"))
     degrees = (
