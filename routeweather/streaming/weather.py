@@ -100,11 +100,14 @@ def corrected_fact_streams(
         recompute_fact_months(spark, months, flights_table, obs_table, fact_table)
 
     def flight_batch(batch: DataFrame, _batch_id: int) -> None:
-        clean = cleaning.clean_flights(batch, start, end)
-        months = [r[0] for r in clean.select(F.trunc("fl_date", "month")).distinct().collect()]
-        if not months:
-            return
-        merge_into_month_partitions(spark, flights_table, clean, exists=table_exists(spark, flights_table))
+        clean = cleaning.clean_flights(batch, start, end, persist=True)
+        try:
+            months = [r[0] for r in clean.select(F.trunc("fl_date", "month")).distinct().collect()]
+            if not months:
+                return
+            merge_into_month_partitions(spark, flights_table, clean, exists=table_exists(spark, flights_table))
+        finally:
+            clean.unpersist()
         recompute_fact_months(spark, months, flights_table, obs_table, fact_table)
 
     for source, each, ckpt in (
