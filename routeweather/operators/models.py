@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeweather.functions.numbers import safe_ratio
+from routeweather.workspace import ensure_checkpoint_dir
 
 
 def cancellation_training_rows(clean: DataFrame, precip: DataFrame) -> DataFrame:
@@ -87,6 +88,9 @@ def airport_profiles(fact: DataFrame) -> tuple[DataFrame, list[str]]:
 def cluster_airports(fact: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """faa, cluster and the profile features, from k-means on scaled profiles."""
     profiles, cols = airport_profiles(fact)
+    # One row per airport, read by every pass of the fits.
+    ensure_checkpoint_dir(fact.sparkSession)
+    profiles = profiles.checkpoint()
     vec = VectorAssembler(inputCols=cols, outputCol="_raw").transform(profiles)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vec).transform(vec)
     n = scaled.count()

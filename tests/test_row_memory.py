@@ -43,3 +43,16 @@ def test_merge_stores_no_second_copy(spark, scratch, monkeypatch):
         maintenance.merge_into_month_partitions(spark, path, batch, exists=i > 0)
     want = first.where("fl_date = '2017-01-02'").unionByName(later)
     assert spark_rows(spark.read.parquet(path).select(*want.columns)) == spark_rows(want)
+
+
+def test_airport_profiles_are_computed_once(spark, sf0001):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(code):
+        seen.add(1)
+        return code
+
+    fact = Study(spark, sf0001).fact().limit(50).withColumn("origin", counted("origin"))
+    models.cluster_airports(fact).collect()
+    assert seen.value <= 100
