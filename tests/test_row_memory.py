@@ -31,6 +31,10 @@ def test_route_days_need_no_second_shuffle(spark, sf0001):
     assert _plan(Study(spark, sf0001).route_days).count("Exchange") == 1
 
 
+def test_clean_flights_are_not_kept(spark, sf0001):
+    assert not Study(spark, sf0001).clean.is_cached
+
+
 def test_merge_stores_no_second_copy(spark, scratch, monkeypatch):
     def fail(*_, **__):
         raise AssertionError("the merged rows were stored twice")
