@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from routeweather.operators import cleaning, quality
+from routeweather.operators import cleaning, quality, star
 from routeweather.plans.study import Study
 from tests.compare import spark_rows
 from tests.fixtures import flights_frame
@@ -19,7 +19,7 @@ ROW = (dt.date(2017, 1, 1), "XA", 1, "AAA", "BBB", 800, 940, 5.0, 0.0, None, 0.0
 
 @pytest.mark.parametrize(
     "group",
-    [cleaning.dedup_rows, quality.audit_duplicates],
+    [cleaning.dedup_rows, quality.audit_duplicates, star.flights_dimension, lambda df: quality.key_violations(df, ["fl_date"])],
 )
 def test_more_rows_get_more_tasks(spark, monkeypatch, group):
     monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 10)
