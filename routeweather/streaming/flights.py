@@ -109,16 +109,16 @@ def dedup_to_table(spark: SparkSession, landing: str, path: str, checkpoint: str
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        day = F.coalesce(F.to_date("loaded_at"), F.lit("1970-01-01").cast("date"))
-        new = batch.distinct().withColumn("landed_day", day)
+        day = F.coalesce(F.to_date("loaded_at"), F.lit("1970-01-01").cast("date")).alias("landed_day")
+        marks = list(cleaning.ROW_MARKS)
+        new = cleaning.deal_rows(cleaning.mark_rows(batch, batch.columns), marks).distinct()
         if batch_id > 0:
             schema = T.StructType([*schemas.FLIGHT_RECORDS.fields, *PARTITIONS])
-            stored = spark.read.schema(schema).parquet(path)
-            same_days = stored.where(F.col("batch") < batch_id).join(
-                new.select("landed_day").distinct(), "landed_day", "left_semi"
-            )
-            new = new.subtract(same_days.select(*new.columns))
-        write_partitioned(new, f"{path}/batch={batch_id}", ["landed_day"])
+            stored = spark.read.schema(schema).parquet(path).where(F.col("batch") < batch_id)
+            same_days = stored.join(batch.select(day).distinct(), "landed_day", "left_semi")
+            # Only the marks of stored rows are shuffled.
+            new = new.join(cleaning.mark_rows(same_days.select(*batch.columns), []), marks, "left_anti")
+        write_partitioned(new.select(*batch.columns, day), f"{path}/batch={batch_id}", ["landed_day"])
 
     query = (
         read_landing(spark, landing, files_per_batch).writeStream.foreachBatch(each)
