@@ -22,6 +22,8 @@ from routeweather.sinks.parquet import write_partitioned
 from routeweather.streaming.months import emit_closed_months, store_by_month
 
 CLOSE_AFTER_DAYS = 45
+# What a departure window is told by.
+WINDOW = ["origin", "window_start"]
 # Folder levels of the de-duplicated table.
 PARTITIONS = [T.StructField("batch", T.LongType()), T.StructField("landed_day", T.DateType())]
 
@@ -63,7 +65,7 @@ def with_window_start(rows: DataFrame) -> DataFrame:
 
 def departure_windows(rows: DataFrame) -> DataFrame:
     """Departures, cancellations and mean departure delay per origin and hour."""
-    return rows.groupBy("origin", "window_start").agg(
+    return rows.groupBy(*WINDOW).agg(
         F.count(F.lit(1)).alias("departures"),
         F.sum("cancelled").alias("cancelled"),
         F.avg("dep_delay").alias("avg_dep_delay"),
@@ -131,8 +133,12 @@ def route_days_to_table(
     spark: SparkSession, landing: str, root: str, as_of: dt.datetime | None = None, files_per_batch: int = 1,
 ) -> None:
     """Route-day measures of each month closed by `as_of` (default: now), and late rows per file in <root>/late."""
-    store_by_month(read_landing(spark, landing, files_per_batch), root, "fl_date", counting_rows)
-    emit_closed_months(spark, root, "fl_date", star.route_day_metrics, CLOSE_AFTER_DAYS, as_of)
+    columns = [*star.ROUTE_DAY, *star.MEASURED, "source_file"]
+    store_by_month(
+        read_landing(spark, landing, files_per_batch), root, "fl_date",
+        lambda batch: cleaning.mark_rows(counting_rows(batch), columns),
+    )
+    emit_closed_months(spark, root, "fl_date", star.ROUTE_DAY, star.route_day_metrics, CLOSE_AFTER_DAYS, as_of)
     run_replacing(
         late_rows_by_file(read_landing(spark, landing, files_per_batch)), f"{root}/late", f"{root}/_checkpoint_late"
     )
@@ -146,4 +152,4 @@ def windows_to_table(
         read_landing(spark, landing, files_per_batch), root, "window_start",
         lambda batch: with_window_start(counting_rows(batch)),
     )
-    emit_closed_months(spark, root, "window_start", departure_windows, CLOSE_AFTER_DAYS, as_of)
+    emit_closed_months(spark, root, "window_start", WINDOW, departure_windows, CLOSE_AFTER_DAYS, as_of)

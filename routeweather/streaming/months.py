@@ -14,12 +14,13 @@ they cover.  A repeated batch overwrites its own folder.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeweather.functions.dates import month_close
+from routeweather.operators.cleaning import ROW_MARKS, deal_rows
 from routeweather.sinks.parquet import table_exists, write_partitioned
 
 PERIOD, THROUGH = "period", "through_batch"
@@ -48,12 +49,12 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def emit_closed_months(
-    spark: SparkSession, root: str, day: str, summarise: Callable[[DataFrame], DataFrame],
+    spark: SparkSession, root: str, day: str, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame],
     grace_days: int, as_of: dt.datetime | None = None,
 ) -> None:
     """Summarise each stored month that has closed by `as_of` (default: now) and has no result yet.
 
-    `summarise` gets the distinct stored rows; its result must hold `day`.
+    `summarise` gets the distinct stored rows, dealt by `keys`; its result must hold `day`.
     """
     rows, done = _read(spark, f"{root}/rows"), _read(spark, f"{root}/out")
     if rows is None:
@@ -67,8 +68,8 @@ def emit_closed_months(
     if not months:
         return
     last = rows.agg(F.max("batch")).first()[0]
-    closed = rows.where(F.col(PERIOD).isin(months)).drop("batch", PERIOD).distinct()
-    result = summarise(closed).withColumn(PERIOD, F.trunc(day, "month")).withColumn(THROUGH, F.lit(last))
+    closed = deal_rows(rows.where(F.col(PERIOD).isin(months)).drop("batch", PERIOD), keys).distinct()
+    result = summarise(closed.drop(*ROW_MARKS)).withColumn(PERIOD, F.trunc(day, "month")).withColumn(THROUGH, F.lit(last))
     write_partitioned(result, f"{root}/out", [PERIOD, THROUGH], dynamic=True)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from routeweather.operators import cleaning, quality, star
 from routeweather.plans.study import Study
+from routeweather.streaming import flights as streams
 from tests.compare import spark_rows
 from tests.fixtures import flights_frame
 
@@ -43,3 +44,11 @@ def test_only_read_columns_are_shuffled(spark, sf0001):
     assert spark_rows(narrow) == spark_rows(study.clean.select(*narrow.columns))
     plan = narrow._jdf.queryExecution().optimizedPlan().toString()
     assert "late_aircraft_delay" not in plan.split("Project")[0]
+
+
+def test_months_store_only_what_they_need(spark, scratch):
+    landing, root = f"{scratch}/narrow_landing", f"{scratch}/narrow_months"
+    flights_frame(spark, [ROW, ROW]).write.parquet(landing)
+    streams.route_days_to_table(spark, landing, root)
+    stored = spark.read.parquet(f"{root}/rows")
+    assert "late_aircraft_delay" not in stored.columns and "arr_delay" in stored.columns
