@@ -148,8 +148,9 @@ def windows_to_table(
     spark: SparkSession, landing: str, root: str, as_of: dt.datetime | None = None, files_per_batch: int = 1,
 ) -> None:
     """Hourly departure windows of each month closed by `as_of` (default: now)."""
+    columns = [*WINDOW, "cancelled", "dep_delay", "source_file"]
     store_by_month(
         read_landing(spark, landing, files_per_batch), root, "window_start",
-        lambda batch: with_window_start(counting_rows(batch)),
+        lambda batch: cleaning.mark_rows(with_window_start(counting_rows(batch)), columns),
     )
     emit_closed_months(spark, root, "window_start", WINDOW, departure_windows, CLOSE_AFTER_DAYS, as_of)
