@@ -106,9 +106,15 @@ def run_etl(
     """
     record = RunRecord(spark, root)
 
-    def clean_flights(path: str) -> None:
+    def landed_flights(path: str) -> None:
+        # Stored first, so that the text is parsed only once.
         landed = scan_csv(spark, csv_folder, schemas.FLIGHT_RECORDS, recursive=True)
-        cleaning.clean_flights(landed, start, end).write.parquet(path)
+        cleaning.drop_null_keys(cleaning.filter_date_range(landed, "fl_date", start, end)).write.parquet(path)
+
+    def clean_flights(path: str) -> None:
+        landed = spark.read.parquet(record.stored("landed", landed_flights))
+        columns = [*star.MEASURED, *star.SCHEDULED]
+        cleaning.clean_flights(landed, start, end, columns=columns).write.parquet(path)
 
     flights = spark.read.parquet(record.stored("flights", clean_flights))
 
