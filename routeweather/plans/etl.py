@@ -111,17 +111,17 @@ def run_etl(
         landed = scan_csv(spark, csv_folder, schemas.FLIGHT_RECORDS, recursive=True)
         cleaning.drop_null_keys(cleaning.filter_date_range(landed, "fl_date", start, end)).write.parquet(path)
 
-    def clean_flights(path: str) -> None:
+    def route_days(path: str) -> None:
         landed = spark.read.parquet(record.stored("landed", landed_flights))
         columns = [*star.MEASURED, *star.SCHEDULED]
-        cleaning.clean_flights(landed, start, end, columns=columns).write.parquet(path)
+        star.listed_route_days(cleaning.clean_flights(landed, start, end, columns=columns)).write.parquet(path)
 
-    flights = spark.read.parquet(record.stored("flights", clean_flights))
+    days = spark.read.parquet(record.stored("route_days", route_days))
 
     def fetch() -> str:
         # One folder for all attempts: a later one asks only for what has no answer yet.
         path = f"{record.root}/responses"
-        requests = station_requests(star.airport_codes(flights), *windows, base_url)
+        requests = station_requests(star.airport_codes(days), *windows, base_url)
         requests = requests.where((F.col("sdate") <= parse_date(end)) & (F.col("edate") >= parse_date(start)))
         requests = route(requests) if route else requests
         fetch_unanswered(requests, path, fetcher, partitions=partitions, calls_per_second=calls_per_second)
@@ -129,7 +129,7 @@ def run_etl(
 
     responses = spark.read.schema(schemas.WEATHER_RESPONSES).parquet(record.once("responses", fetch))
     study = Study(spark, None, start, end, fetched_responses=responses, weather_in_period=True)
-    study.clean = study.in_range = flights
+    study.use_route_days(days)
     record.stored("quarantine", lambda path: write_quarantine(spark, study, path))
     study.observations = spark.read.parquet(record.stored("observations", study.observations.write.parquet))
 

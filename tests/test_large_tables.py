@@ -52,3 +52,11 @@ def test_months_store_only_what_they_need(spark, scratch):
     streams.route_days_to_table(spark, landing, root)
     stored = spark.read.parquet(f"{root}/rows")
     assert "late_aircraft_delay" not in stored.columns and "arr_delay" in stored.columns
+
+
+def test_stored_flights_are_already_summed_up(spark, sf0001):
+    fresh, stored = Study(spark, sf0001), Study(spark, sf0001)
+    stored.store_inputs()
+    assert "Exchange" not in stored.route_days._jdf.queryExecution().executedPlan().toString()
+    for name, table in stored.star_tables().items():
+        assert spark_rows(table) == spark_rows(fresh.star_tables()[name])
