@@ -60,3 +60,17 @@ def test_stored_flights_are_already_summed_up(spark, sf0001):
     assert "Exchange" not in stored.route_days._jdf.queryExecution().executedPlan().toString()
     for name, table in stored.star_tables().items():
         assert spark_rows(table) == spark_rows(fresh.star_tables()[name])
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_route_days_are_not_sorted_to_meet_the_weather(spark, sf0001, how):
+    study = Study(spark, sf0001)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with more airports than fit a broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = star.route_weather_fact(study.route_days, study.precip, how=how)
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
